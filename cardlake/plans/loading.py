@@ -147,6 +147,44 @@ def accepted_warehouse(feeds: Feeds) -> Warehouse:
     return stage_card_load(feeds.cardholders, feeds.branch_offices, feeds.card_transactions).accepted()
 
 
+_SNAPSHOTS: dict[tuple[str, str], str] = {}
+
+
+def write_accepted_warehouse(feeds: Feeds, root: str) -> Warehouse:
+    """Write the tables one load of ``feeds`` into an empty warehouse stores, table by
+    table (parents first, so references are checked against written parents), and
+    return them read back from ``root``."""
+    spark = feeds.spark
+    stage_customers(feeds.cardholders).filter(F.col(REASON).isNull()).select(schemas.CUSTOMER_COLUMNS) \
+        .write.mode("errorifexists").parquet(f"{root}/{CUSTOMERS}")
+    stage_branches(feeds.branch_offices).filter(F.col(REASON).isNull()).select(schemas.BRANCH_COLUMNS) \
+        .write.mode("errorifexists").parquet(f"{root}/{BRANCHES}")
+    customers = spark.read.parquet(f"{root}/{CUSTOMERS}")
+    branches = spark.read.parquet(f"{root}/{BRANCHES}")
+    stage_transactions(feeds.card_transactions, customers.select(schemas.CUSTOMER_KEY),
+                       branches.select(schemas.BRANCH_KEY)) \
+        .filter(F.col(REASON).isNull()).select(schemas.TRANSACTION_COLUMNS) \
+        .write.mode("errorifexists").parquet(f"{root}/{TRANSACTIONS}")
+    return Warehouse(customers, branches, spark.read.parquet(f"{root}/{TRANSACTIONS}"))
+
+
+def warehouse_snapshot(spark: SparkSession, feed_dir: str) -> Warehouse:
+    """The accepted warehouse of ``feed_dir``, loaded once per application.
+
+    Reports read a loaded warehouse rather than re-deciding the load for every
+    query: the first call writes the accepted tables under the checkpoint root
+    (which also cuts their lineage), later calls in the same application read
+    them. The feed folder is treated as an immutable snapshot.
+    """
+    key = (spark.sparkContext.applicationId, feed_dir.rstrip("/"))
+    root = _SNAPSHOTS.get(key)
+    if root is None:
+        root = scratch_path(spark, "accepted-warehouse")
+        write_accepted_warehouse(Feeds(spark, feed_dir), root)
+        _SNAPSHOTS[key] = root
+    return Warehouse(*(spark.read.parquet(f"{root}/{t}") for t in (CUSTOMERS, BRANCHES, TRANSACTIONS)))
+
+
 def load_counts(staged: StagedLoad) -> DataFrame:
     """TABLE_NAME, OUTCOME, REASON, ROW_COUNT over a staged load."""
     parts = []
@@ -328,3 +366,72 @@ def check_column_widths_job(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def quarantine_corrupt_records_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return quarantine_corrupt_records(Feeds(spark, feed_dir), scratch_path(spark, "quarantine"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the tables one load into an empty
+# warehouse accepts, as common table expressions over the raw feed tables
+# ``cardholders``, ``branch_offices`` and ``card_transactions``. Query tests
+# append their own SELECT to this prefix.
+
+SPACE_TITLE_SQL = "array_to_string(list_transform(string_split(lower({c}), ' '), lambda w: upper(w[1]) || w[2:]), ' ')"
+
+ACCEPTED_WAREHOUSE_SQL = f"""
+WITH c_clean AS (
+  SELECT CAST(SSN AS VARCHAR) AS SSN,
+         {SPACE_TITLE_SQL.format(c='FIRST_NAME')} AS FIRST_NAME,
+         lower(MIDDLE_NAME) AS MIDDLE_NAME,
+         {SPACE_TITLE_SQL.format(c='LAST_NAME')} AS LAST_NAME,
+         CREDIT_CARD_NO, STREET_NAME || ', ' || APT_NO AS FULL_STREET_ADDRESS,
+         CUST_CITY, CUST_STATE, CUST_COUNTRY, CUST_ZIP,
+         substr(CUST_PHONE, 1, 3) || '-' || substr(CUST_PHONE, 4, 4) AS CUST_PHONE,
+         CUST_EMAIL, LAST_UPDATED, _corrupt_record
+  FROM cardholders),
+c_rep AS (SELECT SSN FROM c_clean WHERE SSN IS NOT NULL GROUP BY SSN HAVING count(*) > 1),
+customers AS (
+  SELECT * EXCLUDE (_corrupt_record) FROM c_clean
+  WHERE _corrupt_record IS NULL AND SSN IS NOT NULL AND SSN NOT IN (SELECT SSN FROM c_rep)
+    AND NOT coalesce(length(SSN) > 11, false) AND NOT coalesce(length(FIRST_NAME) > 50, false)
+    AND NOT coalesce(length(MIDDLE_NAME) > 50, false) AND NOT coalesce(length(LAST_NAME) > 50, false)
+    AND NOT coalesce(length(CREDIT_CARD_NO) > 20, false) AND NOT coalesce(length(FULL_STREET_ADDRESS) > 120, false)
+    AND NOT coalesce(length(CUST_CITY) > 50, false) AND NOT coalesce(length(CUST_STATE) > 50, false)
+    AND NOT coalesce(length(CUST_COUNTRY) > 50, false) AND NOT coalesce(length(CUST_ZIP) > 10, false)
+    AND NOT coalesce(length(CUST_PHONE) > 15, false) AND NOT coalesce(length(CUST_EMAIL) > 100, false)),
+b_clean AS (
+  SELECT BRANCH_CODE, BRANCH_NAME, BRANCH_STREET, BRANCH_CITY, BRANCH_STATE,
+         coalesce(BRANCH_ZIP, '99999') AS BRANCH_ZIP,
+         '(' || substr(BRANCH_PHONE, 1, 3) || ')' || substr(BRANCH_PHONE, 4, 3) || '-' || substr(BRANCH_PHONE, 7, 4)
+           AS BRANCH_PHONE,
+         LAST_UPDATED, _corrupt_record
+  FROM branch_offices),
+b_rep AS (SELECT BRANCH_CODE FROM b_clean WHERE BRANCH_CODE IS NOT NULL GROUP BY BRANCH_CODE HAVING count(*) > 1),
+branches AS (
+  SELECT * EXCLUDE (_corrupt_record) FROM b_clean
+  WHERE _corrupt_record IS NULL AND BRANCH_CODE IS NOT NULL AND BRANCH_CODE NOT IN (SELECT BRANCH_CODE FROM b_rep)
+    AND NOT coalesce(length(BRANCH_NAME) > 100, false) AND NOT coalesce(length(BRANCH_STREET) > 100, false)
+    AND NOT coalesce(length(BRANCH_CITY) > 50, false) AND NOT coalesce(length(BRANCH_STATE) > 50, false)
+    AND NOT coalesce(length(BRANCH_ZIP) > 10, false) AND NOT coalesce(length(BRANCH_PHONE) > 15, false)),
+t_clean AS (
+  SELECT TRANSACTION_ID, YEAR || lpad(MONTH, 2, '0') || lpad(DAY, 2, '0') AS TIME_ID,
+         CREDIT_CARD_NO AS CUST_CC_NO, CAST(CUST_SSN AS VARCHAR) AS CUST_SSN, BRANCH_CODE,
+         TRANSACTION_TYPE, TRANSACTION_VALUE, _corrupt_record
+  FROM card_transactions),
+t_rep AS (SELECT TRANSACTION_ID FROM t_clean WHERE TRANSACTION_ID IS NOT NULL GROUP BY TRANSACTION_ID
+          HAVING count(*) > 1),
+transactions AS (
+  SELECT * EXCLUDE (_corrupt_record) FROM t_clean
+  WHERE _corrupt_record IS NULL AND TRANSACTION_ID IS NOT NULL
+    AND TRANSACTION_ID NOT IN (SELECT TRANSACTION_ID FROM t_rep)
+    AND NOT coalesce(length(TIME_ID) > 8, false) AND NOT coalesce(length(CUST_CC_NO) > 20, false)
+    AND NOT coalesce(length(CUST_SSN) > 11, false) AND NOT coalesce(length(TRANSACTION_TYPE) > 50, false)
+    AND (CUST_SSN IS NULL OR CUST_SSN IN (SELECT SSN FROM customers))
+    AND (BRANCH_CODE IS NULL OR BRANCH_CODE IN (SELECT BRANCH_CODE FROM branches)))
+"""
+
+# Money as the warehouse sums it: each value rounded half-up to cents from its
+# shortest decimal text, summed exactly.
+CENTS_SQL = "round(CAST(CAST({v} AS VARCHAR) AS DECIMAL(38, 20)), 2)"
+MONEY_SUM_SQL = "CAST(sum(" + CENTS_SQL + ") AS DOUBLE)"
+
+# The case- and accent-blind group key of a text value.
+FOLD_SQL = "lower(strip_accents({c}))"
