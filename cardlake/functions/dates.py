@@ -81,4 +81,4 @@ def billing_year_month(tid: Column | str, current_year: int) -> tuple[Column, Co
 def real_date(tid: Column | str) -> Column:
     """The date a yyyyMMdd text names, or null if it names no Gregorian date."""
     t = _col(tid)
-    return F.when(t.rlike(r"\A[0-9]{8}\z"), F.try_to_date(t, F.lit("yyyyMMdd")))
+    return F.when(t.rlike(r"\A[0-9]{8}\z"), F.try_to_date(t, "yyyyMMdd"))
