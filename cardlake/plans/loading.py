@@ -213,9 +213,9 @@ def _read_raw(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
 
 def create_card_tables(store: TableStore) -> None:
     """Create the three card tables, empty, if they are absent."""
-    store.create(CUSTOMERS, schemas.STORED_CUSTOMER)
-    store.create(BRANCHES, schemas.STORED_BRANCH)
-    store.create(TRANSACTIONS, schemas.STORED_TRANSACTION)
+    store.create(CUSTOMERS, schemas.STORED_CUSTOMER, key=schemas.CUSTOMER_KEY)
+    store.create(BRANCHES, schemas.STORED_BRANCH, key=schemas.BRANCH_KEY)
+    store.create(TRANSACTIONS, schemas.STORED_TRANSACTION, key=schemas.TRANSACTION_KEY)
 
 
 def load_card_warehouse(spark: SparkSession, customer_feed: str, branch_feed: str, transaction_feed: str,

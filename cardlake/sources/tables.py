@@ -12,6 +12,7 @@ through Spark's commit protocol. One writer per table is assumed.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("operation", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("schema", T.StringType()),
+    T.StructField("key", T.StringType()),
 ])
 
 
@@ -62,26 +65,39 @@ class TableStore:
     def read(self, table: str, version: int | None = None) -> DataFrame:
         return self.spark.read.parquet(self.path(table, version))
 
-    def _commit(self, table: str, version: int, operation: str) -> None:
+    def declaration(self, table: str) -> tuple[str | None, str | None]:
+        """(declared schema as DDL, declared key) of the table's first version."""
+        row = self.log(table).orderBy("version").select("schema", "key").first()
+        return (None, None) if row is None else (row["schema"], row["key"])
+
+    def _commit(self, table: str, version: int, operation: str, schema: str | None, key: str | None) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame(
-            [(version, self._version_path(table, version), operation, now)], LOG_SCHEMA)
+            [(version, self._version_path(table, version), operation, now, schema, key)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log_path(table))
 
-    def create(self, table: str, schema: T.StructType) -> bool:
-        """Create an empty first version with ``schema`` if the table is absent."""
+    def create(self, table: str, schema: T.StructType, key: str | None = None) -> bool:
+        """Create an empty first version declared with ``schema`` and ``key`` if the table is absent."""
         if self.exists(table):
             return False
         self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self._version_path(table, 1))
-        self._commit(table, 1, "create")
+        self._commit(table, 1, "create", schema.json(), key)
         return True
 
     def write_version(self, table: str, df: DataFrame, operation: str = "write") -> int:
-        """Write ``df`` as the table's next version (never over an existing folder)."""
+        """Write ``df`` as the table's next version (never over an existing folder).
+
+        When the table was declared with a schema, ``df`` is written in that
+        schema's column order and types.
+        """
         current = self.current_version(table) or 0
         version = current + 1
+        schema_json, key = self.declaration(table)
+        if schema_json:
+            declared = T.StructType.fromJson(json.loads(schema_json))
+            df = df.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
         df.write.mode("errorifexists").parquet(self._version_path(table, version))
-        self._commit(table, version, operation)
+        self._commit(table, version, operation, schema_json, key)
         return version
 
     def append(self, table: str, df: DataFrame) -> None:
