@@ -435,3 +435,109 @@ MONEY_SUM_SQL = "CAST(sum(" + CENTS_SQL + ") AS DOUBLE)"
 
 # The case- and accent-blind group key of a text value.
 FOLD_SQL = "lower(strip_accents({c}))"
+
+ETL_CUSTOMERS_SQL = f"""
+SELECT CAST(SSN AS VARCHAR) AS SSN, {SPACE_TITLE_SQL.format(c='FIRST_NAME')} AS FIRST_NAME,
+       lower(MIDDLE_NAME) AS MIDDLE_NAME, {SPACE_TITLE_SQL.format(c='LAST_NAME')} AS LAST_NAME, CREDIT_CARD_NO,
+       STREET_NAME || ', ' || APT_NO AS FULL_STREET_ADDRESS, CUST_CITY, CUST_STATE, CUST_COUNTRY, CUST_ZIP,
+       substr(CUST_PHONE, 1, 3) || '-' || substr(CUST_PHONE, 4, 4) AS CUST_PHONE, CUST_EMAIL, LAST_UPDATED
+FROM cardholders
+"""
+
+ETL_BRANCHES_SQL = """
+SELECT BRANCH_CODE, BRANCH_NAME, BRANCH_STREET, BRANCH_CITY, BRANCH_STATE, coalesce(BRANCH_ZIP, '99999') AS BRANCH_ZIP,
+       '(' || substr(BRANCH_PHONE, 1, 3) || ')' || substr(BRANCH_PHONE, 4, 3) || '-' || substr(BRANCH_PHONE, 7, 4)
+         AS BRANCH_PHONE, LAST_UPDATED
+FROM branch_offices
+"""
+
+ETL_TRANSACTIONS_SQL = """
+SELECT TRANSACTION_ID, YEAR || lpad(MONTH, 2, '0') || lpad(DAY, 2, '0') AS TIME_ID, CREDIT_CARD_NO AS CUST_CC_NO,
+       CAST(CUST_SSN AS VARCHAR) AS CUST_SSN, BRANCH_CODE, TRANSACTION_TYPE, TRANSACTION_VALUE
+FROM card_transactions
+"""
+
+_REASONS_SQL = ACCEPTED_WAREHOUSE_SQL + """
+, c_r AS (
+  SELECT CASE WHEN _corrupt_record IS NOT NULL THEN 'corrupt' WHEN SSN IS NULL THEN 'null_key'
+              WHEN SSN IN (SELECT SSN FROM c_rep) THEN 'repeated_key'
+              WHEN coalesce(length(SSN) > 11, false) OR coalesce(length(FIRST_NAME) > 50, false)
+                OR coalesce(length(MIDDLE_NAME) > 50, false) OR coalesce(length(LAST_NAME) > 50, false)
+                OR coalesce(length(CREDIT_CARD_NO) > 20, false) OR coalesce(length(FULL_STREET_ADDRESS) > 120, false)
+                OR coalesce(length(CUST_CITY) > 50, false) OR coalesce(length(CUST_STATE) > 50, false)
+                OR coalesce(length(CUST_COUNTRY) > 50, false) OR coalesce(length(CUST_ZIP) > 10, false)
+                OR coalesce(length(CUST_PHONE) > 15, false) OR coalesce(length(CUST_EMAIL) > 100, false)
+                THEN 'width' END AS r FROM c_clean),
+b_r AS (
+  SELECT CASE WHEN _corrupt_record IS NOT NULL THEN 'corrupt' WHEN BRANCH_CODE IS NULL THEN 'null_key'
+              WHEN BRANCH_CODE IN (SELECT BRANCH_CODE FROM b_rep) THEN 'repeated_key'
+              WHEN coalesce(length(BRANCH_NAME) > 100, false) OR coalesce(length(BRANCH_STREET) > 100, false)
+                OR coalesce(length(BRANCH_CITY) > 50, false) OR coalesce(length(BRANCH_STATE) > 50, false)
+                OR coalesce(length(BRANCH_ZIP) > 10, false) OR coalesce(length(BRANCH_PHONE) > 15, false)
+                THEN 'width' END AS r FROM b_clean),
+t_r AS (
+  SELECT CASE WHEN _corrupt_record IS NOT NULL THEN 'corrupt' WHEN TRANSACTION_ID IS NULL THEN 'null_key'
+              WHEN TRANSACTION_ID IN (SELECT TRANSACTION_ID FROM t_rep) THEN 'repeated_key'
+              WHEN coalesce(length(TIME_ID) > 8, false) OR coalesce(length(CUST_CC_NO) > 20, false)
+                OR coalesce(length(CUST_SSN) > 11, false) OR coalesce(length(TRANSACTION_TYPE) > 50, false)
+                THEN 'width'
+              WHEN CUST_SSN IS NOT NULL AND CUST_SSN NOT IN (SELECT SSN FROM customers) THEN 'unknown_customer'
+              WHEN BRANCH_CODE IS NOT NULL AND BRANCH_CODE NOT IN (SELECT BRANCH_CODE FROM branches)
+                THEN 'unknown_branch' END AS r FROM t_clean),
+all_r AS (SELECT 'customers' AS TABLE_NAME, r FROM c_r UNION ALL SELECT 'branches', r FROM b_r
+          UNION ALL SELECT 'transactions', r FROM t_r)
+"""
+
+LOAD_CARD_WAREHOUSE_SQL = _REASONS_SQL + """
+SELECT TABLE_NAME, CASE WHEN r IS NULL THEN 'loaded' ELSE 'rejected' END AS OUTCOME, r AS REASON,
+       count(*) AS ROW_COUNT
+FROM all_r GROUP BY 1, 2, 3
+"""
+
+RERUN_CARD_LOAD_SQL = _REASONS_SQL + """
+SELECT TABLE_NAME, 'rejected' AS OUTCOME, coalesce(r, 'stored_key') AS REASON, count(*) AS ROW_COUNT
+FROM all_r GROUP BY 1, 2, 3
+"""
+
+CHECK_PRIMARY_KEYS_SQL = """
+WITH k AS (SELECT 'cardholders' AS t, CAST(SSN AS VARCHAR) AS k FROM cardholders WHERE _corrupt_record IS NULL
+           UNION ALL SELECT 'branch_offices', CAST(BRANCH_CODE AS VARCHAR) FROM branch_offices
+                     WHERE _corrupt_record IS NULL
+           UNION ALL SELECT 'card_transactions', CAST(TRANSACTION_ID AS VARCHAR) FROM card_transactions
+                     WHERE _corrupt_record IS NULL)
+SELECT t AS TABLE_NAME, k AS KEY_VALUE, 'repeated_key' AS REASON, count(*) AS ROW_COUNT
+FROM k WHERE k IS NOT NULL GROUP BY t, k HAVING count(*) > 1
+UNION ALL
+SELECT t, NULL, 'null_key', count(*) FROM k WHERE k IS NULL GROUP BY t
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+WITH t AS (SELECT * FROM card_transactions WHERE _corrupt_record IS NULL)
+SELECT TRANSACTION_ID, 'CUST_SSN' AS FK_COLUMN, CUST_SSN AS FK_VALUE FROM t
+WHERE CUST_SSN IS NOT NULL
+  AND CUST_SSN NOT IN (SELECT SSN FROM cardholders WHERE _corrupt_record IS NULL AND SSN IS NOT NULL)
+UNION ALL
+SELECT TRANSACTION_ID, 'BRANCH_CODE', BRANCH_CODE FROM t
+WHERE BRANCH_CODE IS NOT NULL
+  AND BRANCH_CODE NOT IN (SELECT BRANCH_CODE FROM branch_offices
+                          WHERE _corrupt_record IS NULL AND BRANCH_CODE IS NOT NULL)
+"""
+
+_WIDTH_ROWS = "SELECT '{t}' AS TABLE_NAME, CAST({k} AS VARCHAR) AS KEY_VALUE, '{c}' AS COLUMN_NAME, " \
+              "CAST(length({c}) AS INTEGER) AS LENGTH, {w} AS WIDTH FROM {src} WHERE length({c}) > {w}"
+
+CHECK_COLUMN_WIDTHS_SQL = ACCEPTED_WAREHOUSE_SQL + " " + "\nUNION ALL\n".join(
+    [_WIDTH_ROWS.format(t="customers", k="SSN", c=c, w=w, src="(SELECT * FROM c_clean WHERE _corrupt_record IS NULL)")
+     for c, w in schemas.CUSTOMER_WIDTHS.items()]
+    + [_WIDTH_ROWS.format(t="branches", k="BRANCH_CODE", c=c, w=w,
+                          src="(SELECT * FROM b_clean WHERE _corrupt_record IS NULL)")
+       for c, w in schemas.BRANCH_WIDTHS.items()]
+    + [_WIDTH_ROWS.format(t="transactions", k="TRANSACTION_ID", c=c, w=w,
+                          src="(SELECT * FROM t_clean WHERE _corrupt_record IS NULL)")
+       for c, w in schemas.TRANSACTION_WIDTHS.items()])
+
+QUARANTINE_CORRUPT_RECORDS_SQL = """
+SELECT 'cardholders' AS TABLE_NAME, _corrupt_record AS RAW_TEXT FROM cardholders WHERE _corrupt_record IS NOT NULL
+UNION ALL SELECT 'branch_offices', _corrupt_record FROM branch_offices WHERE _corrupt_record IS NOT NULL
+UNION ALL SELECT 'card_transactions', _corrupt_record FROM card_transactions WHERE _corrupt_record IS NOT NULL
+"""
