@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.operators.relational import join_small
+from cardlake.operators.relational import fits_broadcast, join_small
 
 
 def too_wide(widths: Mapping[str, int]) -> Column:
@@ -48,10 +48,23 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
               .filter(F.col("ROW_COUNT") > 1))
 
 
-def flag_keys(df: DataFrame, key: str, keys: DataFrame, keys_column: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: whether ``df[key]`` is among ``keys[keys_column]`` (false for null keys)."""
+def flag_keys(df: DataFrame, key: str, keys: DataFrame, keys_column: str, flag: str,
+              materialize: bool = False) -> DataFrame:
+    """Add boolean ``flag``: whether ``df[key]`` is among ``keys[keys_column]`` (false for null keys).
+
+    The key set is broadcast only when its size is proven small, otherwise the
+    join shuffles. With ``materialize`` (for a derived set that is usually small
+    but expensive to compute, such as repeated keys of a fact table) the set is
+    checkpointed once and sized exactly; otherwise the bound is the row count
+    of the key column it comes from, which costs no aggregation.
+    """
     marks = keys.select(F.col(keys_column).alias("_mark_key")).distinct().withColumn(flag, F.lit(True))
-    joined = join_small(df, marks, df[key] == marks["_mark_key"], "left")
+    if materialize:
+        marks = marks.checkpoint()
+        small = fits_broadcast(marks)
+    else:
+        small = fits_broadcast(keys.select(keys_column))
+    joined = df.join(F.broadcast(marks) if small else marks, df[key] == marks["_mark_key"], "left")
     return joined.drop("_mark_key").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

@@ -73,7 +73,8 @@ def _reason(*checks: tuple[str, Column]) -> Column:
 
 def _staged(cleaned: DataFrame, key: str, widths: dict[str, int], stored_keys: DataFrame | None,
             columns: list[str], more: list[tuple[str, Column]] = ()) -> DataFrame:
-    flagged = integrity.flag_keys(cleaned, key, integrity.repeated_keys(cleaned, key), key, "_repeated")
+    flagged = integrity.flag_keys(cleaned, key, integrity.repeated_keys(cleaned, key), key, "_repeated",
+                                  materialize=True)
     checks = [
         ("corrupt", F.col(schemas.CORRUPT).isNotNull()),
         ("null_key", F.col(key).isNull()),
@@ -226,7 +227,10 @@ def load_card_warehouse(spark: SparkSession, customer_feed: str, branch_feed: st
     stored reference has its parent. Each table's decisions are written once
     to a run folder, from which the loaded rows are appended, the rejected rows
     are quarantined under ``_quarantine/<table>/run=<id>`` with their reason,
-    and the counts are read. Returns TABLE_NAME, OUTCOME, REASON, ROW_COUNT.
+    and the counts are read. The decisions are read back from files rather
+    than cached: appending to a table re-evaluates cached plans that read it,
+    which would re-decide the rows against the table they were just added to.
+    Returns TABLE_NAME, OUTCOME, REASON, ROW_COUNT.
     """
     store = TableStore(spark, warehouse)
     create_card_tables(store)

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import money, text
 from cardlake.plans.loading import Warehouse, warehouse_snapshot
-from cardlake.plans.loans import accepted_loans
+from cardlake.plans.loans import loans_snapshot
 from cardlake.plans.lookups import with_billing_month
 from cardlake.plans.reports import fold_labels, with_fold_label
-from cardlake.sources.feeds import Feeds
 
 LOAN_FEATURES = ["GENDER", "MARRIED", "DEPENDENTS", "EDUCATION", "SELF_EMPLOYED", "CREDIT_HISTORY",
                  "PROPERTY_AREA", "INCOME"]
@@ -136,7 +135,7 @@ def monthly_spend_forecast(w: Warehouse, history: int = 12) -> DataFrame:
 
 
 def loan_approval_model_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    scored, _ = loan_approval_model(accepted_loans(Feeds(spark, feed_dir).loan_feed))
+    scored, _ = loan_approval_model(loans_snapshot(spark, feed_dir))
     return scored
 
 

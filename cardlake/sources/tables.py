@@ -35,6 +35,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Versions this writer has seen or committed (one writer per table).
+        self._known: dict[str, int] = {}
+        self._declared: dict[str, tuple[str | None, str | None]] = {}
 
     def _log_path(self, table: str) -> str:
         return f"{self.root}/{table}/_log"
@@ -49,8 +52,13 @@ class TableStore:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def current_version(self, table: str) -> int | None:
+        if table in self._known:
+            return self._known[table]
         row = self.log(table).agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        if row is None or row["v"] is None:
+            return None
+        self._known[table] = int(row["v"])
+        return self._known[table]
 
     def exists(self, table: str) -> bool:
         return self.current_version(table) is not None
@@ -66,21 +74,25 @@ class TableStore:
         return self.spark.read.parquet(self.path(table, version))
 
     def declaration(self, table: str) -> tuple[str | None, str | None]:
-        """(declared schema as DDL, declared key) of the table's first version."""
-        row = self.log(table).orderBy("version").select("schema", "key").first()
-        return (None, None) if row is None else (row["schema"], row["key"])
+        """(declared schema as JSON, declared key) of the table's first version."""
+        if table not in self._declared:
+            row = self.log(table).orderBy("version").select("schema", "key").first()
+            self._declared[table] = (None, None) if row is None else (row["schema"], row["key"])
+        return self._declared[table]
 
     def _commit(self, table: str, version: int, operation: str, schema: str | None, key: str | None) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame(
             [(version, self._version_path(table, version), operation, now, schema, key)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log_path(table))
+        self._known[table] = version
 
     def create(self, table: str, schema: T.StructType, key: str | None = None) -> bool:
         """Create an empty first version declared with ``schema`` and ``key`` if the table is absent."""
         if self.exists(table):
             return False
         self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self._version_path(table, 1))
+        self._declared[table] = (schema.json(), key)
         self._commit(table, 1, "create", schema.json(), key)
         return True
 
