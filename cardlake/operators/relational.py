@@ -62,20 +62,30 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(small, on, how)
 
 
+def with_group_label(df: DataFrame, column: str, label: str = "_label") -> DataFrame:
+    """Add ``label``: the smallest spelling of ``column``'s case- and accent-blind group.
+
+    The spellings are reduced to their distinct values first (a hash
+    aggregation on the plain column), labelled there, and joined back on the
+    exact spelling, broadcast when the dictionary is small. The facts are never
+    grouped by the collated value itself, which Spark can only sort-aggregate.
+    """
+    spellings = df.select(F.col(column).alias("_spelling")).distinct()
+    dictionary = spellings.withColumn(label, F.min("_spelling").over(Window.partitionBy(text.fold("_spelling"))))
+    joined = join_small(df, dictionary, F.col(column).eqNullSafe(F.col("_spelling")), "left")
+    return joined.drop("_spelling")
+
+
 def folded_groups(df: DataFrame, column: str, aggs: Sequence[Column],
-                  keys: Sequence[str | Column] = (), label_over: Sequence[str] = ()) -> DataFrame:
+                  keys: Sequence[str | Column] = ()) -> DataFrame:
     """Aggregate ``df`` by ``keys`` and ``column`` compared ignoring case and accents.
 
     The group's label (output as ``column``) is its smallest spelling in binary
-    order across all rows sharing the folded value and the ``label_over`` keys,
-    not just within one group of ``keys``. Nulls form one group.
+    order across the whole input, not just within one group of ``keys``. Nulls
+    form one group.
     """
-    folded = "_folded"
-    grouped = (df.groupBy(*keys, text.fold(column).alias(folded))
-                 .agg(F.min(column).alias("_spelling"), *aggs))
-    scope = Window.partitionBy(folded, *label_over)
-    return (grouped.withColumn(column, F.min("_spelling").over(scope))
-                   .drop(folded, "_spelling"))
+    labelled = with_group_label(df, column)
+    return labelled.groupBy(*keys, F.col("_label").alias(column)).agg(*aggs)
 
 
 def share_percent(count: str, partition: Sequence[str] = ()) -> Column:

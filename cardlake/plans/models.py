@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions import money, text
+from cardlake.operators import relational as rel
 from cardlake.plans.loading import Warehouse, warehouse_snapshot
 from cardlake.plans.loans import loans_snapshot
 from cardlake.plans.lookups import with_billing_month
-from cardlake.plans.reports import fold_labels, with_fold_label
 
 LOAN_FEATURES = ["GENDER", "MARRIED", "DEPENDENTS", "EDUCATION", "SELF_EMPLOYED", "CREDIT_HISTORY",
                  "PROPERTY_AREA", "INCOME"]
@@ -57,12 +57,10 @@ def loan_approval_model(loans: DataFrame, seed: int = 7) -> tuple[DataFrame, obj
 def spend_features(w: Warehouse) -> tuple[DataFrame, list[str]]:
     """Per customer with transactions: total value per type group, count and active months."""
     tx = w.transactions.filter(F.col("CUST_SSN").isNotNull())
-    labels = fold_labels(tx.filter(F.col("TRANSACTION_TYPE").isNotNull()), "TRANSACTION_TYPE")
-    type_names = sorted(r["_label"] for r in labels.collect())
-    typed = with_fold_label(tx, "TRANSACTION_TYPE", labels)
-    per_type = (typed.filter(F.col("TRANSACTION_TYPE").isNotNull())
-                .groupBy("CUST_SSN").pivot("TRANSACTION_TYPE", type_names)
-                .agg(money.money_sum("TRANSACTION_VALUE")))
+    typed = rel.with_group_label(tx.filter(F.col("TRANSACTION_TYPE").isNotNull()), "TRANSACTION_TYPE")
+    # The pivot needs the group labels up front; there is one per type group, so few reach the driver.
+    type_names = sorted(r["_label"] for r in typed.select("_label").distinct().collect())
+    per_type = typed.groupBy("CUST_SSN").pivot("_label", type_names).agg(money.money_sum("TRANSACTION_VALUE"))
     activity = with_billing_month(tx).groupBy("CUST_SSN").agg(
         F.count(F.lit(1)).alias("TRANSACTION_COUNT"),
         F.count_distinct(F.col("YEAR") * 100 + F.col("MONTH")).alias("ACTIVE_MONTHS"))
