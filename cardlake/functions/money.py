@@ -2,8 +2,11 @@
 
 Transaction values arrive as doubles. Totals are computed exactly: each value is
 rounded half-up to cents from its shortest decimal form (what a decimal cast
-does), summed as a decimal, and only the result is turned back into a double.
-Totals therefore do not depend on row order or on how Spark splits the work.
+does) and carried as a whole number of cents in a ``long``; sums of cents are
+exact, independent of row order and of how Spark splits the work, and stay in
+primitive (hash-aggregatable, code-generated) arithmetic. Only a final total is
+turned back into a double amount, by one division by 100, which gives the
+correctly rounded double of the exact total.
 """
 
 from __future__ import annotations
@@ -11,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS = "decimal(38,2)"
+# Widest cent value accepted per transaction (about 10^18 cents); larger values
+# and NaN or infinities become null.
+_CENTS_DECIMAL = "decimal(20,2)"
 
 
 def _col(c: Column | str) -> Column:
@@ -19,15 +24,20 @@ def _col(c: Column | str) -> Column:
 
 
 def cents(value: Column | str) -> Column:
-    """The value rounded half-up to cents (NaN and infinities become null)."""
-    return _col(value).try_cast(CENTS)
+    """The value as a whole number of cents, rounded half-up from its shortest decimal form."""
+    return (_col(value).try_cast(_CENTS_DECIMAL) * F.lit(100)).cast("long")
+
+
+def amount(cent_total: Column | str) -> Column:
+    """A total in cents as a double amount."""
+    return _col(cent_total) / F.lit(100.0)
 
 
 def money_sum(value: Column | str) -> Column:
     """Exact sum of the non-null values at cent precision, as double; null if all are null."""
-    return F.sum(cents(value)).cast("double")
+    return amount(F.sum(cents(value)))
 
 
 def money_sum_or_zero(value: Column | str) -> Column:
     """As ``money_sum`` but 0 when no value is present."""
-    return F.coalesce(F.sum(cents(value)), F.lit(0).cast(CENTS)).cast("double")
+    return amount(F.coalesce(F.sum(cents(value)), F.lit(0).cast("long")))

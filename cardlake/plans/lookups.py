@@ -80,16 +80,31 @@ def top_cards_per_month(bills: DataFrame, k: int = 10) -> DataFrame:
 
 
 def running_card_balance(transactions: DataFrame, current_year: int | None = None) -> DataFrame:
-    """Running total of each card's charges within each billing month, transaction by transaction."""
+    """Running total of each card's charges within each billing month, transaction by transaction.
+
+    Ordered by TIME_ID then TRANSACTION_ID. To keep a busy card-month from
+    landing in one task, running sums are taken within each card and day, and
+    each day adds the total of the month's earlier days (a prefix over at most
+    31 day totals per card-month), joined on the same keys the day windows are
+    partitioned by.
+    """
     from pyspark.sql import Window
 
-    billed = with_billing_month(transactions.filter(F.col("CUST_CC_NO").isNotNull()), current_year) \
-        .filter(F.col("YEAR").isNotNull())
-    w = (Window.partitionBy("CUST_CC_NO", "YEAR", "MONTH").orderBy("TIME_ID", "TRANSACTION_ID")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = F.coalesce(F.sum(money.cents("TRANSACTION_VALUE")).over(w), F.lit(0).cast(money.CENTS))
-    return billed.select("TRANSACTION_ID", "CUST_CC_NO", "TIME_ID", "TRANSACTION_VALUE",
-                         running.cast("double").alias("RUNNING_TOTAL"))
+    billed = (with_billing_month(transactions.filter(F.col("CUST_CC_NO").isNotNull()), current_year)
+              .filter(F.col("YEAR").isNotNull())
+              .withColumn("_cents", money.cents("TRANSACTION_VALUE")))
+    day = ["CUST_CC_NO", "YEAR", "MONTH", "TIME_ID"]
+    within_day = (Window.partitionBy(*day).orderBy("TRANSACTION_ID")
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = billed.withColumn("_day_running", F.sum("_cents").over(within_day))
+    day_totals = billed.groupBy(*day).agg(F.sum("_cents").alias("_day_total"))
+    earlier_days = (Window.partitionBy("CUST_CC_NO", "YEAR", "MONTH").orderBy("TIME_ID")
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = day_totals.select(*day, F.sum("_day_total").over(earlier_days).alias("_before"))
+    zero = F.lit(0).cast("long")
+    running = F.coalesce(F.col("_before"), zero) + F.coalesce(F.col("_day_running"), zero)
+    return local.join(offsets, day).select("TRANSACTION_ID", "CUST_CC_NO", "TIME_ID", "TRANSACTION_VALUE",
+                                           money.amount(running).alias("RUNNING_TOTAL"))
 
 
 def dormant_cards(transactions: DataFrame, cutoff: str = "20180701", current_year: int | None = None) -> DataFrame:

@@ -90,7 +90,7 @@ def _merge_add(previous: DataFrame, increment: DataFrame, keys: list[str], sums:
 BILL_STATE = T.StructType([
     T.StructField("CUST_CC_NO", T.StringType()), T.StructField("YEAR", T.IntegerType()),
     T.StructField("MONTH", T.IntegerType()), T.StructField("TRANSACTION_COUNT", T.LongType()),
-    T.StructField("_cents", T.DecimalType(38, 2)),
+    T.StructField("_cents", T.LongType()),
 ])
 
 
@@ -112,7 +112,7 @@ def stream_monthly_bills(spark: SparkSession, stream: DataFrame, customers: Data
                         checkpoint)
     return bills.read_latest(BILL_STATE).select(
         "CUST_CC_NO", "YEAR", "MONTH", F.col("TRANSACTION_COUNT").cast("long").alias("TRANSACTION_COUNT"),
-        F.col("_cents").cast("double").alias("MONTHLY_BILL"))
+        money.amount("_cents").alias("MONTHLY_BILL"))
 
 
 TYPE_STATE = T.StructType([
@@ -147,7 +147,7 @@ def stream_type_counts(spark: SparkSession, stream: DataFrame, customers: DataFr
 
 HOURLY_STATE = T.StructType([
     T.StructField("BRANCH_CODE", T.LongType()), T.StructField("WINDOW_START", T.TimestampType()),
-    T.StructField("TRANSACTION_COUNT", T.LongType()), T.StructField("_cents", T.DecimalType(38, 2)),
+    T.StructField("TRANSACTION_COUNT", T.LongType()), T.StructField("_cents", T.LongType()),
     T.StructField("CLOSED", T.BooleanType()),
 ])
 
@@ -179,7 +179,7 @@ def stream_branch_hourly_volume(spark: SparkSession, stream: DataFrame, out_root
     run_until_caught_up(kept.writeStream.foreachBatch(sink), checkpoint)
     return hourly.read_latest(HOURLY_STATE).select(
         "BRANCH_CODE", "WINDOW_START", F.col("TRANSACTION_COUNT").cast("long").alias("TRANSACTION_COUNT"),
-        F.col("_cents").cast("double").alias("TOTAL_VALUE"))
+        money.amount("_cents").alias("TOTAL_VALUE"))
 
 
 LATE_SCHEMA = T.StructType([

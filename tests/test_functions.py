@@ -69,8 +69,7 @@ def test_real_date_rejects_impossible_and_malformed(spark):
 
 def test_money_rounds_half_up_from_the_shortest_decimal_text(spark):
     df = spark.createDataFrame([(1.005,), (27.974999999999998,), (-2.675,), (None,), (0.125,)], "v double")
-    assert [float(r[0]) if r[0] is not None else None for r in df.select(money.cents("v")).collect()] == \
-        [1.01, 27.97, -2.68, None, 0.13]
+    assert [r[0] for r in df.select(money.cents("v")).collect()] == [101, 2797, -268, None, 13]
     assert df.agg(money.money_sum("v")).first()[0] == round(1.01 + 27.97 - 2.68 + 0.13, 2)
     empty = spark.createDataFrame([(None,)], "v double")
     assert empty.agg(money.money_sum("v")).first()[0] is None
