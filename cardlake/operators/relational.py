@@ -88,6 +88,32 @@ def folded_groups(df: DataFrame, column: str, aggs: Sequence[Column],
     return labelled.groupBy(*keys, F.col("_label").alias(column)).agg(*aggs)
 
 
+def _date_text(c: str) -> Column:
+    return F.lpad(F.col(c).cast("string"), 8, "0")
+
+
+def date_text_extremes(df: DataFrame, keys: Sequence[str], column: str, low: str, high: str,
+                       aggs: Sequence[Column] = ()) -> DataFrame:
+    """Aggregate ``aggs`` per ``keys`` with the smallest (``low``) and largest (``high``)
+    non-null value of the text column ``column`` in binary order.
+
+    Values of exactly eight ASCII digits (dates as ``yyyyMMdd``) order like their
+    numbers, so they are aggregated as longs and the whole aggregation stays a
+    hash aggregation; any other values are aggregated on their own (few rows)
+    and folded in, which keeps the result exact for every text.
+    """
+    value = F.col(column)
+    digits = value.rlike(r"\A[0-9]{8}\z")
+    numeric = F.when(digits, value.cast("long"))
+    main = df.groupBy(*keys).agg(F.min(numeric).alias("_lo"), F.max(numeric).alias("_hi"), *aggs)
+    odd = (df.filter(value.isNotNull() & ~digits).groupBy(*keys)
+           .agg(F.min(column).alias("_odd_lo"), F.max(column).alias("_odd_hi")))
+    joined = join_small(main, odd, list(keys), "left")
+    return (joined.withColumn(low, F.least(_date_text("_lo"), F.col("_odd_lo")))
+                  .withColumn(high, F.greatest(_date_text("_hi"), F.col("_odd_hi")))
+                  .drop("_lo", "_hi", "_odd_lo", "_odd_hi"))
+
+
 def share_percent(count: str, partition: Sequence[str] = ()) -> Column:
     """``count`` as an unrounded percentage of its total over ``partition``."""
     return F.col(count) / F.sum(count).over(Window.partitionBy(*partition)) * 100

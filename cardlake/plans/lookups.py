@@ -111,9 +111,9 @@ def dormant_cards(transactions: DataFrame, cutoff: str = "20180701", current_yea
     """Cards whose last billed transaction date is before ``cutoff`` (yyyyMMdd text)."""
     billed = with_billing_month(transactions.filter(F.col("CUST_CC_NO").isNotNull()), current_year) \
         .filter(F.col("YEAR").isNotNull())
-    last = billed.groupBy("CUST_CC_NO").agg(F.max("TIME_ID").alias("LAST_TIME_ID"),
-                                            F.count(F.lit(1)).alias("TRANSACTION_COUNT"))
-    return last.filter(F.col("LAST_TIME_ID") < cutoff)
+    last = rel.date_text_extremes(billed, ["CUST_CC_NO"], "TIME_ID", "_first", "LAST_TIME_ID",
+                                  [F.count(F.lit(1)).alias("TRANSACTION_COUNT")])
+    return last.filter(F.col("LAST_TIME_ID") < cutoff).select("CUST_CC_NO", "LAST_TIME_ID", "TRANSACTION_COUNT")
 
 
 def identity_filter(customers: DataFrame, first: str, last: str, last4: str) -> DataFrame:

@@ -119,3 +119,20 @@ def test_clean_branches_defaults_only_null_zips(spark):
                                  (3, None, None, None, None, "1234", "555", None, None)], schemas.RAW_BRANCH)
     got = [(r["BRANCH_ZIP"], r["BRANCH_PHONE"]) for r in cleaning.clean_branches(raw).collect()]
     assert got == [("99999", "(212)555-0100"), ("", None), ("1234", "(555)-")]
+
+
+def test_date_text_extremes_are_exact_for_odd_texts(spark):
+    from cardlake.operators.relational import date_text_extremes
+    rows = [("a", "20180105"), ("a", "00010101"), ("a", None), ("a", "2018010x"), ("b", None), ("c", "9"),
+            ("c", "20170101"), ("d", "20191231")]
+    df = spark.createDataFrame(rows, "k string, t string")
+    got = {r["k"]: (r["lo"], r["hi"], r["n"]) for r in
+           date_text_extremes(df, ["k"], "t", "lo", "hi", [F.count(F.lit(1)).alias("n")]).collect()}
+    want = {}
+    for k, t in rows:
+        lo, hi, n = want.get(k, (None, None, 0))
+        if t is not None:
+            lo = t if lo is None else min(lo, t)
+            hi = t if hi is None else max(hi, t)
+        want[k] = (lo, hi, n + 1)
+    assert got == want

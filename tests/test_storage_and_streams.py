@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from cardlake import schemas
 from cardlake.plans import customers, loading
 from cardlake.plans.loading import read_warehouse
+from cardlake.plans.loans import accepted_loans
 from cardlake.sources.feeds import Feeds
 from cardlake.sources.json_files import read_json_feed, write_json_arrays, write_json_lines
 from cardlake.sources.tables import TableStore
@@ -147,3 +148,37 @@ def test_stream_ingest_survives_a_restart(spark, small_dir):
     kept_ids = set(ids)
     firsts = {r[0]: r[1] for r in first.collect() if r[0] in kept_ids}
     assert all(firsts[r[0]] == r[6] for r in got)
+
+
+def test_upserting_the_same_feed_twice_changes_nothing_and_newer_records_win(spark, small_dir):
+    feed = Feeds(spark, small_dir).cardholders
+    root = scratch()
+    first, conflicts = customers.upsert_customers(spark, root, feed)
+    once = sorted_rows(first)
+    ssns = [r[0] for r in once]
+    assert len(ssns) == len(set(ssns))
+    again, _ = customers.upsert_customers(spark, root, feed)
+    assert sorted_rows(again) == once
+    newer = feed.filter(F.col("SSN").isNotNull() & F.col("_corrupt_record").isNull()).limit(1) \
+        .withColumn("CUST_CITY", F.lit("Newtown")).withColumn("LAST_UPDATED", F.lit(dt.datetime(2030, 1, 1)))
+    ssn = str(newer.first()["SSN"])
+    merged, _ = customers.upsert_customers(spark, root, newer)
+    row = merged.filter(F.col("SSN") == ssn).collect()
+    assert len(row) == 1 and row[0]["CUST_CITY"] == "Newtown"
+    assert merged.count() == len(once) + (0 if ssn in ssns else 1)
+    assert conflicts.filter(F.col("SSN") == ssn).count() == 0
+
+
+def test_loan_refresh_stream_ends_as_one_full_refresh(spark, small_dir):
+    responses = Feeds(spark, small_dir).loan_feed.withColumn("_seq", F.monotonically_increasing_id())
+    root = scratch()
+    landing = f"{root}/landing"
+    files, staged, base = land(spark, responses, landing, "fetched_at", 2)
+    for i, name in enumerate(files):
+        target = f"{landing}/arrival-{i:03d}.parquet"
+        with open(f"{staged}/{name}", "rb") as src, open(target, "wb") as dst:
+            dst.write(src.read())
+        os.utime(target, (base + i, base + i))
+    streamed = jobs.stream_loan_feed_refresh(spark, landing_stream(spark, landing, responses.schema),
+                                             f"{root}/out", f"{root}/ckpt")
+    assert sorted_rows(streamed) == sorted_rows(accepted_loans(Feeds(spark, small_dir).loan_feed))
