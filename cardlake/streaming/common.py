@@ -57,6 +57,16 @@ class BatchTable:
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def read_current(self, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+        """Latest row per key across batches (for sinks that append each batch's changed groups)."""
+        try:
+            rows = self.spark.read.parquet(self.root)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        values = [c for c in schema.fieldNames() if c not in keys]
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+        return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
     # Rewritten per batch: one full version per batch.
     def latest_version(self, before: int | None = None) -> int | None:
         try:

@@ -4,9 +4,9 @@
   transaction id, and append the cleaned rows to the warehouse; no row is
   dropped for lateness.
 * ``stream_monthly_bills`` / ``stream_type_counts`` / ``stream_branch_hourly_volume``:
-  keep running results up to date per micro-batch by merging each batch's
-  aggregates into the previous version (late rows update their own month or
-  hour; nothing is closed early).
+  streaming aggregations (state store) that emit the groups each micro-batch
+  changed; the sink appends them and readers take each group's newest row
+  (late rows update their own month; no month is closed early).
 * ``stream_late_arrivals``: a native streaming aggregation of arrival delays.
 * ``stream_customer_upserts``: apply change requests batch by batch.
 * ``stream_loan_feed_refresh``: keep the latest response per URL and reload the
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlake import schemas
-from cardlake.functions import dates, money, text
+from cardlake.functions import dates, money
 from cardlake.operators import cleaning, integrity
 from cardlake.operators import relational as rel
 from cardlake.plans.customers import apply_updates
@@ -79,44 +79,41 @@ def ingest_transactions(spark: SparkSession, stream: DataFrame, customers: DataF
     return table.read_batches(schemas.STORED_TRANSACTION)
 
 
-def _merge_add(previous: DataFrame, increment: DataFrame, keys: list[str], sums: list[str],
-               extra: dict | None = None) -> DataFrame:
-    """Add ``increment``'s sums to ``previous`` per key (keys compared null-safely)."""
-    both = previous.unionByName(increment)
-    aggs = [F.sum(c).alias(c) for c in sums] + [v.alias(k) for k, v in (extra or {}).items()]
-    return both.groupBy(*keys).agg(*aggs)
-
-
-BILL_STATE = T.StructType([
+BILL_SCHEMA = T.StructType([
     T.StructField("CUST_CC_NO", T.StringType()), T.StructField("YEAR", T.IntegerType()),
     T.StructField("MONTH", T.IntegerType()), T.StructField("TRANSACTION_COUNT", T.LongType()),
     T.StructField("_cents", T.LongType()),
 ])
 
 
+def _append_changes(table: BatchTable):
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch, batch_id)
+    return sink
+
+
 def stream_monthly_bills(spark: SparkSession, stream: DataFrame, customers: DataFrame, branches: DataFrame,
                          out_root: str, checkpoint: str, order: Sequence[str] = ("RECEIVED_AT",)) -> DataFrame:
-    """Keep every card's monthly bill current as transactions arrive; returns the final bills."""
-    bills = BatchTable(spark, f"{out_root}/monthly_bills")
+    """Keep every card's monthly bill current as transactions arrive; returns the current bills.
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        kept = with_billing_month(batch.filter(F.col(REASON).isNull() & F.col("CUST_CC_NO").isNotNull())) \
-            .filter(F.col("YEAR").isNotNull())
-        increment = kept.groupBy("CUST_CC_NO", "YEAR", "MONTH").agg(
-            F.count(F.lit(1)).alias("TRANSACTION_COUNT"), F.sum(money.cents("TRANSACTION_VALUE")).alias("_cents"))
-        merged = _merge_add(bills.previous(batch_id, BILL_STATE), increment, ["CUST_CC_NO", "YEAR", "MONTH"],
-                            ["TRANSACTION_COUNT", "_cents"])
-        bills.write_version(merged, batch_id)
-
-    run_until_caught_up(kept_transactions(stream, customers, branches, order).writeStream.foreachBatch(sink),
-                        checkpoint)
-    return bills.read_latest(BILL_STATE).select(
-        "CUST_CC_NO", "YEAR", "MONTH", F.col("TRANSACTION_COUNT").cast("long").alias("TRANSACTION_COUNT"),
-        money.amount("_cents").alias("MONTHLY_BILL"))
+    A streaming aggregation keeps each card-month's count and cent total in the
+    state store; every micro-batch emits the card-months it changed (late rows
+    update their own month; no month is closed), which are appended to the
+    bills table. Readers take each card-month's newest row.
+    """
+    bills = BatchTable(spark, f"{out_root}/monthly_bills")
+    kept = kept_transactions(stream, customers, branches, order)
+    billed = with_billing_month(kept.filter(F.col(REASON).isNull() & F.col("CUST_CC_NO").isNotNull())) \
+        .filter(F.col("YEAR").isNotNull())
+    running = billed.groupBy("CUST_CC_NO", "YEAR", "MONTH").agg(
+        F.count(F.lit(1)).alias("TRANSACTION_COUNT"), F.sum(money.cents("TRANSACTION_VALUE")).alias("_cents"))
+    run_until_caught_up(running.writeStream.outputMode("update").foreachBatch(_append_changes(bills)), checkpoint)
+    return bills.read_current(["CUST_CC_NO", "YEAR", "MONTH"], BILL_SCHEMA).select(
+        "CUST_CC_NO", "YEAR", "MONTH", "TRANSACTION_COUNT", money.amount("_cents").alias("MONTHLY_BILL"))
 
 
-TYPE_STATE = T.StructType([
-    T.StructField("_spelling", T.StringType()), T.StructField("TRANSACTION_COUNT", T.LongType()),
+TYPE_SCHEMA = T.StructType([
+    T.StructField("TRANSACTION_TYPE", T.StringType()), T.StructField("TRANSACTION_COUNT", T.LongType()),
 ])
 
 
@@ -124,62 +121,47 @@ def stream_type_counts(spark: SparkSession, stream: DataFrame, customers: DataFr
                        out_root: str, checkpoint: str, order: Sequence[str] = ("RECEIVED_AT",)) -> DataFrame:
     """Running count and share of each type group over the kept transactions.
 
-    The state per group is its smallest spelling so far and its count; merging
-    groups the previous state and the batch by the case- and accent-blind type.
+    The stream counts each exact spelling (a small state: one row per
+    spelling); spellings are grouped ignoring case and accents, and shares
+    taken, when the counts are read.
     """
     counts = BatchTable(spark, f"{out_root}/type_counts")
-
-    def by_type(df: DataFrame, spelling: str, count) -> DataFrame:
-        return df.groupBy(text.fold(spelling).alias("_g")).agg(
-            F.min(spelling).alias("_spelling"), count.alias("TRANSACTION_COUNT")).drop("_g")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        increment = by_type(batch.filter(F.col(REASON).isNull()), "TRANSACTION_TYPE", F.count(F.lit(1)))
-        both = counts.previous(batch_id, TYPE_STATE).unionByName(increment)
-        counts.write_version(by_type(both, "_spelling", F.sum("TRANSACTION_COUNT").cast("long")), batch_id)
-
-    run_until_caught_up(kept_transactions(stream, customers, branches, order).writeStream.foreachBatch(sink),
+    kept = kept_transactions(stream, customers, branches, order).filter(F.col(REASON).isNull())
+    per_spelling = kept.groupBy("TRANSACTION_TYPE").agg(F.count(F.lit(1)).alias("TRANSACTION_COUNT"))
+    run_until_caught_up(per_spelling.writeStream.outputMode("update").foreachBatch(_append_changes(counts)),
                         checkpoint)
-    final = counts.read_latest(TYPE_STATE)
-    return final.select(F.col("_spelling").alias("TRANSACTION_TYPE"), "TRANSACTION_COUNT",
-                        rel.share_percent("TRANSACTION_COUNT").alias("PERCENTAGE"))
+    current = counts.read_current(["TRANSACTION_TYPE"], TYPE_SCHEMA)
+    groups = rel.folded_groups(current, "TRANSACTION_TYPE",
+                               [F.sum("TRANSACTION_COUNT").cast("long").alias("TRANSACTION_COUNT")])
+    return groups.select("TRANSACTION_TYPE", "TRANSACTION_COUNT",
+                         rel.share_percent("TRANSACTION_COUNT").alias("PERCENTAGE"))
 
 
-HOURLY_STATE = T.StructType([
+HOURLY_SCHEMA = T.StructType([
     T.StructField("BRANCH_CODE", T.LongType()), T.StructField("WINDOW_START", T.TimestampType()),
     T.StructField("TRANSACTION_COUNT", T.LongType()), T.StructField("_cents", T.LongType()),
-    T.StructField("CLOSED", T.BooleanType()),
 ])
 
 
 def stream_branch_hourly_volume(spark: SparkSession, stream: DataFrame, out_root: str, checkpoint: str,
-                                order: Sequence[str] = ("RECEIVED_AT",)) -> DataFrame:
+                                order: Sequence[str] = ("RECEIVED_AT",), allowed_delay: str = "1 hour") -> DataFrame:
     """Transactions and value per branch and hour of arrival (first arrival per id only).
 
-    After each batch an hour is marked CLOSED once a later arrival has been
-    seen past its end, since arrivals come in time order it can no longer
-    change; the emitted table is the closed hours plus the open ones so far.
+    Hours are event-time windows on RECEIVED_AT with a watermark: once the
+    watermark passes an hour's end, the hour can no longer change and its state
+    is dropped, so the state stays bounded by the open hours. Each micro-batch
+    appends the hours it changed; readers take each hour's newest row.
     """
     hourly = BatchTable(spark, f"{out_root}/branch_hourly")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.filter(F.col(REASON).isNull())
-        increment = kept.groupBy("BRANCH_CODE", F.window("RECEIVED_AT", "1 hour").start.alias("WINDOW_START")).agg(
-            F.count(F.lit(1)).alias("TRANSACTION_COUNT"), F.sum(money.cents("TRANSACTION_VALUE")).alias("_cents"),
-            F.max("RECEIVED_AT").alias("_seen"))
-        previous = hourly.previous(batch_id, HOURLY_STATE)
-        merged = _merge_add(previous.drop("CLOSED"), increment.drop("_seen"), ["BRANCH_CODE", "WINDOW_START"],
-                            ["TRANSACTION_COUNT", "_cents"])
-        horizon = batch.agg(F.max("RECEIVED_AT")).first()[0]
-        closed = F.lit(False) if horizon is None else \
-            (F.col("WINDOW_START") + F.expr("INTERVAL 1 HOUR") <= F.lit(horizon))
-        hourly.write_version(merged.withColumn("CLOSED", closed), batch_id)
-
-    kept = first_arrivals(classify_arrivals(stream, None, None), "TRANSACTION_ID", order)
-    run_until_caught_up(kept.writeStream.foreachBatch(sink), checkpoint)
-    return hourly.read_latest(HOURLY_STATE).select(
-        "BRANCH_CODE", "WINDOW_START", F.col("TRANSACTION_COUNT").cast("long").alias("TRANSACTION_COUNT"),
-        money.amount("_cents").alias("TOTAL_VALUE"))
+    timed = stream.withWatermark("RECEIVED_AT", allowed_delay)
+    kept = first_arrivals(classify_arrivals(timed, None, None), "TRANSACTION_ID", order) \
+        .filter(F.col(REASON).isNull())
+    volume = kept.groupBy("BRANCH_CODE", F.window("RECEIVED_AT", "1 hour").alias("_w")).agg(
+        F.count(F.lit(1)).alias("TRANSACTION_COUNT"), F.sum(money.cents("TRANSACTION_VALUE")).alias("_cents"))
+    emitted = volume.select("BRANCH_CODE", F.col("_w.start").alias("WINDOW_START"), "TRANSACTION_COUNT", "_cents")
+    run_until_caught_up(emitted.writeStream.outputMode("update").foreachBatch(_append_changes(hourly)), checkpoint)
+    return hourly.read_current(["BRANCH_CODE", "WINDOW_START"], HOURLY_SCHEMA).select(
+        "BRANCH_CODE", "WINDOW_START", "TRANSACTION_COUNT", money.amount("_cents").alias("TOTAL_VALUE"))
 
 
 LATE_SCHEMA = T.StructType([
