@@ -373,7 +373,7 @@ def quarantine_corrupt_records_job(spark: SparkSession, feed_dir: str) -> DataFr
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the tables one load into an empty
+# Expected-result SQL (DuckDB dialect) for the tables one load into an empty
 # warehouse accepts, as common table expressions over the raw feed tables
 # ``cardholders``, ``branch_offices`` and ``card_transactions``. Query tests
 # append their own SELECT to this prefix.

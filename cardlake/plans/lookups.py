@@ -252,7 +252,7 @@ def sql_query_job(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw feed tables.
+# Expected-result SQL (DuckDB) over the raw feed tables.
 
 _BILLED_SQL = """
 , billed AS (

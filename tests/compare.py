@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with a DuckDB reference query over the same Parquet tables."""
+"""Compare a Spark DataFrame with a DuckDB query stating the expected result over the same Parquet tables."""
 
 from __future__ import annotations
 

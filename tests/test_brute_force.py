@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python versions over collected
+"""Queries without expected-result SQL, checked against plain-Python versions over collected
 rows, stated bounds, or hand-built input."""
 
 import datetime as dt
