@@ -82,3 +82,15 @@ def real_date(tid: Column | str) -> Column:
     """The date a yyyyMMdd text names, or null if it names no Gregorian date."""
     t = _col(tid)
     return F.when(t.rlike(r"\A[0-9]{8}\z"), F.try_to_date(t, "yyyyMMdd"))
+
+
+def date_of_parts(year: Column | str, month: Column | str, day: Column | str) -> Column:
+    """The date the three text parts name, or null when they name no Gregorian date.
+
+    Each part is read as a whole number (a three-digit day is not cut, unlike in
+    TIME_ID), so ('2018', '2', '123') and ('2018', '2', '30') give null.
+    """
+    parts = [_col(c).try_cast("int") for c in (year, month, day)]
+    valid = (parts[0] >= 1) & (parts[0] <= 9999) & parts[1].between(1, 12) & parts[2].between(1, 31)
+    text = F.format_string("%04d-%02d-%02d", *parts)
+    return F.when(valid, F.try_to_date(text, "yyyy-MM-dd"))

@@ -173,7 +173,7 @@ LATE_SCHEMA = T.StructType([
 
 def late_arrival_rows(stream: DataFrame, lag_days: int = 7) -> DataFrame:
     """Per arriving row with a real date: its transaction year and month, delay in days and lateness."""
-    day = dates.real_date(dates.time_id("YEAR", "MONTH", "DAY"))
+    day = dates.date_of_parts("YEAR", "MONTH", "DAY")
     dated = stream.filter(F.col(schemas.CORRUPT).isNull()).withColumn("_day", day).filter(F.col("_day").isNotNull())
     midnight = F.col("_day").cast("timestamp")
     delay_s = F.unix_micros("RECEIVED_AT") - F.unix_micros(midnight)

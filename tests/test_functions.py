@@ -136,3 +136,11 @@ def test_date_text_extremes_are_exact_for_odd_texts(spark):
             hi = t if hi is None else max(hi, t)
         want[k] = (lo, hi, n + 1)
     assert got == want
+
+
+def test_date_of_parts_reads_whole_numbers(spark):
+    df = spark.createDataFrame([("2018", "2", "123"), ("2018", "02", "28"), ("2018", "2", "30"), ("2020", "2", "29"),
+                                ("2018", "13", "1"), (None, "1", "1"), ("2018", "1", "x"), ("2018", "1", "007")],
+                               "y string, m string, d string")
+    got = [r[0] for r in df.select(dates.date_of_parts("y", "m", "d")).collect()]
+    assert got == [None, dt.date(2018, 2, 28), None, dt.date(2020, 2, 29), None, None, None, dt.date(2018, 1, 7)]
