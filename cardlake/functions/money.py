@@ -41,3 +41,8 @@ def money_sum(value: Column | str) -> Column:
 def money_sum_or_zero(value: Column | str) -> Column:
     """As ``money_sum`` but 0 when no value is present."""
     return amount(F.coalesce(F.sum(cents(value)), F.lit(0).cast("long")))
+
+
+def dollars(value: Column | str) -> Column:
+    """Whole-dollar label such as '$1,234' (rounded half to even); null stays null."""
+    return F.concat(F.lit("$"), F.format_number(_col(value), 0))

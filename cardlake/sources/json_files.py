@@ -38,6 +38,28 @@ def read_json_feed(spark: SparkSession, paths: str | list[str], schema: T.Struct
             .json(paths))
 
 
+def read_json_array_elements(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read multi-line JSON array files element by element under ``schema``.
+
+    A plain multi-line read marks every record of a file corrupt when one
+    element has a mistyped field. Here each file's array is split into its
+    elements first, so only the bad element is marked (its text in
+    ``_corrupt_record``); a file that is not a JSON array gives one row with
+    the whole text. Each file is still read by one task.
+    """
+    fields = [f for f in schema.fields if f.name != CORRUPT]
+    element_schema = T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "timestampFormat": TIMESTAMP_FORMAT}
+    files = spark.read.text(paths, wholetext=True)
+    elements = files.select("value", F.from_json("value", "array<string>").alias("_a"))
+    items = F.when(F.col("_a").isNull(), F.array(F.lit(None).cast("string"))).otherwise(F.col("_a"))
+    exploded = elements.select("value", F.col("_a").isNull().alias("_not_array"), F.explode(items).alias("_e"))
+    parsed = exploded.select("value", "_not_array", F.from_json("_e", element_schema, options).alias("_r"))
+    bad = F.col("_not_array") | F.col(f"_r.{CORRUPT}").isNotNull()
+    return parsed.select(*[F.when(~bad, F.col(f"_r.{f.name}")).alias(f.name) for f in fields],
+                         F.when(F.col("_not_array"), F.col("value")).otherwise(F.col(f"_r.{CORRUPT}")).alias(CORRUPT))
+
+
 def write_json_lines(df: DataFrame, path: str, files: int) -> None:
     """Write one JSON object per line, split over ``files`` files."""
     (df.repartition(files).write.mode("errorifexists")

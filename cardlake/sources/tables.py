@@ -115,3 +115,23 @@ class TableStore:
     def append(self, table: str, df: DataFrame) -> None:
         """Add ``df``'s rows to the current version (its stored rows are untouched)."""
         df.write.mode("append").parquet(self.path(table))
+
+
+def register_tables(store: TableStore, database: str, tables: list[str]) -> None:
+    """Expose the current versions as catalog tables ``database.<table>``.
+
+    Creates the database and each table if absent and points every table at
+    its table's current version folder, so SQL users always read the newest
+    complete version (repointing is a metadata change; readers of the previous
+    version are not disturbed).
+    """
+    spark = store.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for table in tables:
+        location = store.path(table)
+        name = f"{database}.{table}"
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlake import schemas
+from cardlake.functions.money import dollars
 from cardlake.plans import customers, loading
 from cardlake.plans.loading import read_warehouse
 from cardlake.plans.loans import accepted_loans
 from cardlake.sources.feeds import Feeds
-from cardlake.sources.json_files import read_json_feed, write_json_arrays, write_json_lines
-from cardlake.sources.tables import TableStore
+from cardlake.sources.json_files import (read_json_array_elements, read_json_feed, write_json_arrays,
+                                        write_json_lines)
+from cardlake.sources.tables import TableStore, register_tables
 from cardlake.streaming import jobs
 from cardlake.streaming.common import landing_stream
 from tests.compare import rows_equal
@@ -182,3 +184,34 @@ def test_loan_refresh_stream_ends_as_one_full_refresh(spark, small_dir):
     streamed = jobs.stream_loan_feed_refresh(spark, landing_stream(spark, landing, responses.schema),
                                              f"{root}/out", f"{root}/ckpt")
     assert sorted_rows(streamed) == sorted_rows(accepted_loans(Feeds(spark, small_dir).loan_feed))
+
+
+def test_array_feeds_isolate_the_bad_element(spark):
+    # Made-up feed files for the test: one array with a mistyped value, one truncated file.
+    root = scratch()
+    os.makedirs(f"{root}/feed")
+    with open(f"{root}/feed/a.json", "w") as f:
+        f.write('[\n {"TRANSACTION_ID": 1, "DAY": "1", "TRANSACTION_VALUE": 2.5},\n'
+                ' {"TRANSACTION_ID": 2, "TRANSACTION_VALUE": "12,50"},\n {"TRANSACTION_ID": 3}\n]')
+    with open(f"{root}/feed/b.json", "w") as f:
+        f.write('[ {"TRANSACTION_ID": 4')
+    rows = [(r["TRANSACTION_ID"], r["TRANSACTION_VALUE"], r[schemas.CORRUPT] is not None)
+            for r in read_json_array_elements(spark, f"{root}/feed", schemas.RAW_TRANSACTION).collect()]
+    assert sorted(rows, key=repr) == sorted([(1, 2.5, False), (None, None, True), (3, None, False),
+                                             (None, None, True)], key=repr)
+
+
+def test_catalog_tables_follow_the_current_version(spark):
+    store = TableStore(spark, scratch())
+    store.create("loans", schemas.STORED_LOAN, key="APPLICATION_ID")
+    register_tables(store, "cardlake_test", ["loans"])
+    assert spark.table("cardlake_test.loans").count() == 0
+    row = spark.createDataFrame([("A1", None, None, None, None, None, 1, None, None, "Y")], schemas.STORED_LOAN)
+    store.write_version("loans", row)
+    register_tables(store, "cardlake_test", ["loans"])
+    assert spark.table("cardlake_test.loans").count() == 1
+
+
+def test_dollar_labels(spark):
+    df = spark.createDataFrame([(1234.5,), (0.4,), (None,), (-2500.0,)], "v double")
+    assert [r[0] for r in df.select(dollars("v")).collect()] == ["$1,234", "$0", None, "$-2,500"]
