@@ -66,9 +66,11 @@ def test_interrupted_load_resumes_to_the_single_run_result(spark, small_dir):
 
 
 def test_loaded_plus_rejected_equals_the_feeds(spark, odd_dir):
-    counts = {(r["TABLE_NAME"]): 0 for r in loading.load_card_warehouse_job(spark, odd_dir).collect()}
+    counts = {}
     for r in loading.load_card_warehouse_job(spark, odd_dir).collect():
-        counts[r["TABLE_NAME"]] += r["ROW_COUNT"]
+        counts[r["TABLE_NAME"]] = counts.get(r["TABLE_NAME"], 0) + r["ROW_COUNT"]
+        assert (r["OUTCOME"] == "loaded") == (r["REASON"] is None)
+        assert r["REASON"] is None or r["REASON"] in loading.REASONS
     feeds = Feeds(spark, odd_dir)
     assert counts == {"customers": feeds.cardholders.count(), "branches": feeds.branch_offices.count(),
                       "transactions": feeds.card_transactions.count()}
