@@ -257,3 +257,18 @@ def test_fetch_endpoints_runs_an_injected_fetcher_on_the_executors(spark):
     fetched = fetch_endpoints(endpoints, lambda u: (200, f"[{u}]", None) if u == "a" else (404, None, "missing"))
     got = sorted((r["url"], r["status"], r["body"], r["ok"]) for r in fetched.collect())
     assert got == [("a", 200, "[a]", True), ("b", 404, None, False)]
+
+
+def test_segments_scores_and_forecast_are_well_formed(spark, small_dir):
+    w = warehouse_snapshot(spark, small_dir)
+    active = {r[0] for r in w.transactions.filter("CUST_SSN IS NOT NULL").select("CUST_SSN").distinct().collect()}
+    segments = models.customer_spend_segments(w, k=4).collect()
+    assert {r["SSN"] for r in segments} == active and len(segments) == len(active)
+    assert all(0 <= r["SEGMENT"] < 4 for r in segments)
+    scores = models.transaction_anomaly_scores(w, threshold=6.0).collect()
+    assert len(scores) == w.transactions.filter("CUST_CC_NO IS NOT NULL AND TRANSACTION_VALUE IS NOT NULL").count()
+    assert all(r["ANOMALY_SCORE"] >= 0 and (not r["IS_ANOMALY"] or r["ANOMALY_SCORE"] > 6.0) for r in scores)
+    forecast = models.monthly_spend_forecast(w).collect()
+    types = {py_fold(r[0]) for r in w.transactions.select("TRANSACTION_TYPE").distinct().collect()}
+    assert {py_fold(r["TRANSACTION_TYPE"]) for r in forecast} == types
+    assert all(1 <= r["MONTH"] <= 12 and r["FORECAST_COUNT"] >= 0 for r in forecast)
