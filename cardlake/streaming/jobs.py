@@ -175,11 +175,12 @@ def late_arrival_rows(stream: DataFrame, lag_days: int = 7) -> DataFrame:
     """Per arriving row with a real date: its transaction year and month, delay in days and lateness."""
     day = dates.date_of_parts("YEAR", "MONTH", "DAY")
     dated = stream.filter(F.col(schemas.CORRUPT).isNull()).withColumn("_day", day).filter(F.col("_day").isNotNull())
-    midnight = F.col("_day").cast("timestamp")
-    delay_s = F.unix_micros("RECEIVED_AT") - F.unix_micros(midnight)
+    # Midnight UTC of the transaction date, in epoch microseconds (independent of the session time zone).
+    midnight = F.unix_date("_day").cast("long") * F.lit(86_400_000_000)
+    delay_us = F.unix_micros("RECEIVED_AT") - midnight
     return dated.select(F.year("_day").alias("YEAR"), F.month("_day").alias("MONTH"),
-                        F.floor(delay_s / F.lit(86_400_000_000)).cast("int").alias("_delay"),
-                        (delay_s > F.lit(lag_days * 86_400_000_000)).alias("_late"))
+                        F.floor(delay_us / F.lit(86_400_000_000)).cast("int").alias("_delay"),
+                        (delay_us > F.lit(lag_days * 86_400_000_000)).alias("_late"))
 
 
 def stream_late_arrivals(spark: SparkSession, stream: DataFrame, out_root: str, checkpoint: str,
