@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.plans.loading import Warehouse, warehouse_snapshot
+from cardlake.plans.loading import ACCEPTED_WAREHOUSE_SQL, Warehouse, warehouse_snapshot
 
 # Safety stop: exceeding it raises instead of returning unfinished groups.
 MAX_ROUNDS = 1000
@@ -66,3 +66,19 @@ def linked_customer_groups(w: Warehouse) -> DataFrame:
 
 def linked_customer_groups_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return linked_customer_groups(warehouse_snapshot(spark, feed_dir))
+
+
+# Expected-result SQL (DuckDB): reachability over customer pairs sharing a value, by a recursive query.
+LINKED_CUSTOMER_GROUPS_SQL = ACCEPTED_WAREHOUSE_SQL.replace("WITH c_clean AS (", "WITH RECURSIVE c_clean AS (", 1) + """
+, held AS (
+  SELECT DISTINCT * FROM (
+    SELECT SSN, 'card' AS k, CREDIT_CARD_NO AS v FROM customers WHERE CREDIT_CARD_NO IS NOT NULL
+    UNION ALL SELECT SSN, 'phone', CUST_PHONE FROM customers WHERE CUST_PHONE IS NOT NULL
+    UNION ALL SELECT SSN, 'email', lower(CUST_EMAIL) FROM customers WHERE CUST_EMAIL IS NOT NULL
+    UNION ALL SELECT CUST_SSN, 'used_card', CUST_CC_NO FROM transactions
+              WHERE CUST_SSN IS NOT NULL AND CUST_CC_NO IS NOT NULL)),
+edges AS (SELECT DISTINCT a.SSN AS a, b.SSN AS b FROM held a JOIN held b ON a.k = b.k AND a.v = b.v),
+reach(a, b) AS (SELECT a, b FROM edges UNION SELECT r.a, e.b FROM reach r JOIN edges e ON e.a = r.b),
+groups AS (SELECT a AS SSN, min(CAST(b AS BIGINT)) AS g, count(DISTINCT b) AS n FROM reach GROUP BY a)
+SELECT SSN, CAST(g AS VARCHAR) AS GROUP_ID, n AS GROUP_SIZE FROM groups WHERE n >= 2
+"""
