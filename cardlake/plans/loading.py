@@ -30,6 +30,7 @@ from cardlake import schemas
 from cardlake.operators import cleaning, integrity
 from cardlake.session import scratch_path
 from cardlake.sources.feeds import Feeds
+from cardlake.sources.json_files import read_json_array_elements, read_json_feed
 from cardlake.sources.tables import TableStore
 
 CUSTOMERS, BRANCHES, TRANSACTIONS = "customers", "branches", "transactions"
@@ -206,10 +207,13 @@ def load_counts(staged: StagedLoad) -> DataFrame:
 
 
 def _read_raw(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
-    reader = spark.read.schema(schema)
+    """A feed under its declared schema: ``parquet``, ``json`` (JSON Lines) or ``json_array``
+    (multi-line arrays, read element by element so a bad element is isolated)."""
     if fmt == "json":
-        reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", schemas.CORRUPT)
-    return reader.format(fmt).load(path)
+        return read_json_feed(spark, path, schema, multiline=False)
+    if fmt == "json_array":
+        return read_json_array_elements(spark, path, schema)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def create_card_tables(store: TableStore) -> None:

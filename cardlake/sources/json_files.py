@@ -51,13 +51,18 @@ def read_json_array_elements(spark: SparkSession, paths: str | list[str], schema
     element_schema = T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "timestampFormat": TIMESTAMP_FORMAT}
     files = spark.read.text(paths, wholetext=True)
-    elements = files.select("value", F.from_json("value", "array<string>").alias("_a"))
-    items = F.when(F.col("_a").isNull(), F.array(F.lit(None).cast("string"))).otherwise(F.col("_a"))
-    exploded = elements.select("value", F.col("_a").isNull().alias("_not_array"), F.explode(items).alias("_e"))
-    parsed = exploded.select("value", "_not_array", F.from_json("_e", element_schema, options).alias("_r"))
+    # A file that is not an array becomes its own single element, flagged inside the exploded struct:
+    # no exploded row carries the whole file or the whole array alongside it.
+    elements = files.select(F.from_json("value", "array<string>").alias("_a"), "value")
+    items = F.when(F.col("_a").isNull(),
+                   F.array(F.struct(F.lit(True).alias("not_array"), F.col("value").alias("e"))))
+    items = items.otherwise(F.transform("_a", lambda x: F.struct(F.lit(False).alias("not_array"), x.alias("e"))))
+    exploded = elements.select(F.explode(items).alias("_it"))
+    parsed = exploded.select(F.col("_it.not_array").alias("_not_array"), F.col("_it.e").alias("_e"),
+                             F.from_json("_it.e", element_schema, options).alias("_r"))
     bad = F.col("_not_array") | F.col(f"_r.{CORRUPT}").isNotNull()
     return parsed.select(*[F.when(~bad, F.col(f"_r.{f.name}")).alias(f.name) for f in fields],
-                         F.when(F.col("_not_array"), F.col("value")).otherwise(F.col(f"_r.{CORRUPT}")).alias(CORRUPT))
+                         F.when(F.col("_not_array"), F.col("_e")).otherwise(F.col(f"_r.{CORRUPT}")).alias(CORRUPT))
 
 
 def write_json_lines(df: DataFrame, path: str, files: int) -> None:

@@ -217,3 +217,16 @@ def test_catalog_tables_follow_the_current_version(spark):
 def test_dollar_labels(spark):
     df = spark.createDataFrame([(1234.5,), (0.4,), (None,), (-2500.0,)], "v double")
     assert [r[0] for r in df.select(dollars("v")).collect()] == ["$1,234", "$0", None, "$-2,500"]
+
+
+def test_load_reads_json_array_feeds(spark, small_dir):
+    feeds = Feeds(spark, small_dir)
+    root = scratch()
+    for name in ("cardholders", "branch_offices", "card_transactions"):
+        write_json_arrays(feeds.table(name).filter("_corrupt_record IS NULL").drop("_corrupt_record"),
+                          f"{root}/{name}", 2)
+    counts = loading.load_card_warehouse(spark, f"{root}/cardholders", f"{root}/branch_offices",
+                                         f"{root}/card_transactions", f"{root}/warehouse", feed_format="json_array")
+    from_parquet = {(r[0], r[1], r[2]): r[3] for r in loading.load_card_warehouse_job(spark, small_dir).collect()
+                    if r[2] != "corrupt"}
+    assert {(r[0], r[1], r[2]): r[3] for r in counts.collect()} == from_parquet
