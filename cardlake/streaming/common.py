@@ -57,16 +57,57 @@ class BatchTable:
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def _compacted_upto(self) -> int | None:
+        try:
+            row = self.spark.read.parquet(f"{self.root}/_compacted").agg(F.max("upto")).first()
+        except AnalysisException:
+            return None
+        return None if row is None or row[0] is None else int(row[0])
+
     def read_current(self, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-        """Latest row per key across batches (for sinks that append each batch's changed groups)."""
+        """Latest row per key (for sinks that append each batch's changed groups).
+
+        Reads the newest compacted base, if any, plus only the batches after it.
+        """
+        values = [c for c in schema.fieldNames() if c not in keys]
+        upto = self._compacted_upto()
+        parts = []
+        if upto is not None:
+            base = self.spark.read.parquet(f"{self.root}/_compacted/upto={upto}")
+            parts.append(base.select(*keys, *values, F.lit(upto).alias("batch")))
         try:
-            rows = self.spark.read.parquet(self.root)
+            batches = self.spark.read.parquet(self.root)
+            if upto is not None:
+                batches = batches.filter(F.col("batch") > upto)
+            parts.append(batches.select(*keys, *values, "batch"))
         except AnalysisException:
+            pass
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        values = [c for c in schema.fieldNames() if c not in keys]
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
         latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
         return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+    def compact(self, keys: Sequence[str], schema: T.StructType) -> int | None:
+        """Write every key's current row as a compacted base covering all batches so far.
+
+        Later reads start from the base instead of every batch folder. Batch
+        folders are left in place (a retention job may remove those the base
+        covers). Returns the last batch id the base covers.
+        """
+        try:
+            row = self.spark.read.parquet(self.root).agg(F.max("batch")).first()
+        except AnalysisException:
+            return None
+        if row is None or row[0] is None:
+            return None
+        last = int(row[0])
+        current = self.read_current(keys, schema)
+        current.write.mode("overwrite").parquet(f"{self.root}/_compacted/upto={last}")
+        return last
+
     # Rewritten per batch: one full version per batch.
     def latest_version(self, before: int | None = None) -> int | None:
         try:

@@ -19,7 +19,7 @@ from cardlake.sources.json_files import (read_json_array_elements, read_json_fee
                                         write_json_lines)
 from cardlake.sources.tables import TableStore, register_tables
 from cardlake.streaming import jobs
-from cardlake.streaming.common import landing_stream
+from cardlake.streaming.common import BatchTable, landing_stream
 from tests.compare import rows_equal
 
 
@@ -230,3 +230,16 @@ def test_load_reads_json_array_feeds(spark, small_dir):
     from_parquet = {(r[0], r[1], r[2]): r[3] for r in loading.load_card_warehouse_job(spark, small_dir).collect()
                     if r[2] != "corrupt"}
     assert {(r[0], r[1], r[2]): r[3] for r in counts.collect()} == from_parquet
+
+
+def test_compacted_batch_tables_read_the_same(spark):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = BatchTable(spark, scratch())
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], schema), 0)
+    table.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    before = sorted_rows(table.read_current(["k"], schema))
+    assert table.compact(["k"], schema) == 1
+    assert sorted_rows(table.read_current(["k"], schema)) == before
+    table.write_batch(spark.createDataFrame([("b", 7), ("c", 1)], schema), 2)
+    assert sorted_rows(table.read_current(["k"], schema)) == sorted([("a", 2), ("b", 7), ("c", 1), (None, 5)],
+                                                                     key=repr)
