@@ -36,6 +36,10 @@ from cardlake.sources.tables import TableStore
 CUSTOMERS, BRANCHES, TRANSACTIONS = "customers", "branches", "transactions"
 REASON = "REASON"
 
+# Stored transaction files are sorted by card, then date, within each file (a local sort, no shuffle),
+# so Parquet row-group statistics let card lookups skip most of each file.
+CARD_ORDER = ("CUST_CC_NO", "TIME_ID")
+
 # Rejection reasons in the order they are tested.
 REASONS = ["corrupt", "null_key", "repeated_key", "width", "stored_key", "unknown_customer", "unknown_branch"]
 
@@ -166,6 +170,7 @@ def write_accepted_warehouse(feeds: Feeds, root: str) -> Warehouse:
     stage_transactions(feeds.card_transactions, customers.select(schemas.CUSTOMER_KEY),
                        branches.select(schemas.BRANCH_KEY)) \
         .filter(F.col(REASON).isNull()).select(schemas.TRANSACTION_COLUMNS) \
+        .sortWithinPartitions(*CARD_ORDER) \
         .write.mode("errorifexists").parquet(f"{root}/{TRANSACTIONS}")
     return Warehouse(customers, branches, spark.read.parquet(f"{root}/{TRANSACTIONS}"))
 
@@ -249,7 +254,10 @@ def load_card_warehouse(spark: SparkSession, customer_feed: str, branch_feed: st
         decided = spark.read.parquet(f"{run_dir}/{name}")
         decided.filter(F.col(REASON).isNotNull()).write.mode("errorifexists").parquet(
             f"{store.root}/_quarantine/{name}/run={run_id}")
-        store.append(name, decided.filter(F.col(REASON).isNull()).select(columns))
+        accepted = decided.filter(F.col(REASON).isNull()).select(columns)
+        if name == TRANSACTIONS:
+            accepted = accepted.sortWithinPartitions(*CARD_ORDER)
+        store.append(name, accepted)
         return decided
 
     # Each table is staged against the warehouse as it stands after its parents were loaded.
