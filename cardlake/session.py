@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # broadcast of small join sides, skew-join splitting, partition coalescing).
@@ -57,3 +57,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once under the checkpoint root and read back.
+
+    Cuts the lineage: later steps read the files, which every executor reaches,
+    so neither a reuse nor a lost executor computes ``df`` again.
+    """
+    path = scratch_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
