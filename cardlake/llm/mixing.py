@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.llm.numbering import with_running_total
+from cardlake.operators.relational import join_small
 from cardlake.session import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -86,7 +87,7 @@ def repeated(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFra
     times = (mix.groupBy("id").agg(F.sum("taken").alias("_taken"), F.sum("size").alias("_size"))
              .select(F.col("id").alias("_id"), F.round(F.try_divide("_taken", F.col("_size"))).cast("int").alias("_times"))
              .filter("_times > 0"))
-    joined = docs.join(times, docs[id_col].eqNullSafe(times["_id"]))
+    joined = join_small(docs, times, F.col(id_col).eqNullSafe(F.col("_id")))
     return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).drop("_id", "_times", "_copy")
 
 
