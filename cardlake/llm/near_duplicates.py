@@ -12,10 +12,9 @@ collisions expected of unequal minima, estimates the similarity and discards
 what is clearly below the threshold; whatever remains is confirmed on the full
 sets. Identical sets are one node throughout, so copies cost nothing extra.
 
-Within a band's group each member is compared with a few hubs, not with every
-other member. Members that the confirmed links have joined are done; groups that
-still hold several components go on with more hubs until each group is one
-component or every pair across components has been tried.
+Within a band's group each member is compared with a few typical members, not with
+every other one. Where a group then still holds several components, its members are
+compared across components in tiles, and only confirmed links leave a task.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardlake.llm.vectors import tiles
 from cardlake.llm.words import U64, shingle_hashes, text_slices, word_hashes
 from cardlake.operators.components import connected_components
 from cardlake.operators.relational import join_small
@@ -39,7 +39,9 @@ REGISTERS = BANDS * ROWS
 MANTISSA = 10
 #: Estimates are discarded this many standard errors below the threshold.
 MARGIN = 4.0
-FIRST_HUBS, MORE_HUBS = 4, 16
+#: Typical members of a band's group that all others are compared with.
+HUBS = 4
+TILE = 256
 
 _MULTIPLIERS = np.random.default_rng(71).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) | U64(1)
 
@@ -89,9 +91,10 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFra
     return source.mapInArrow(sketch, _sketch_schema(source.schema["id"].dataType))
 
 
-def _band_keys() -> Column:
+def _bands() -> Column:
+    """The bands of a row's registers: each one's number and hash."""
     width = 2 * ROWS
-    return F.array(*(F.xxhash64(F.expr(f"substring(registers, {1 + b * width}, {width})"), F.lit(b))
+    return F.array(*(F.struct(F.lit(b).alias("number"), F.xxhash64(F.expr(f"substring(registers, {1 + b * width}, {width})")).alias("hash"))
                      for b in range(BANDS)))
 
 
@@ -106,9 +109,13 @@ def estimated_similarity(left: np.ndarray, right: np.ndarray, n_left: np.ndarray
     return (agree - chance) / (1 - chance)
 
 
-def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _least_estimate(percent: int) -> float:
     share = percent / 100
-    least = share - MARGIN * (share * (1 - share) / REGISTERS) ** 0.5
+    return share - MARGIN * (share * (1 - share) / REGISTERS) ** 0.5
+
+
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    least = _least_estimate(percent)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,32 +133,78 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(keep, pairs.select("a", "b").schema).distinct()
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _sets(docs: DataFrame, width: int) -> DataFrame:
+    """(id, shingles): the sorted 64-bit hashes of each text's set."""
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for _, raw in text_slices(batch.column(1).to_pylist()):
+                words, first = word_hashes(raw)
+                found += [shingle_set(words[a:b], width).tobytes() for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
+
+    return docs.mapInArrow(hashed, f"id {docs.schema['id'].dataType.simpleString()}, shingles binary")
+
+
+def _reach(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of ``others`` share at least ``percent`` percent of their union with ``own``."""
+    sizes = np.array([len(x) for x in others])
+    every = np.concatenate(others)
+    hit = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+    common = np.add.reduceat(hit.astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * common >= percent * (len(own) + sizes - common)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [batch.column(c).dictionary_encode() for c in ("text_a", "text_b")]
-            sets = []
-            for side in sides:
-                own = []
-                for _, raw in text_slices(side.dictionary.to_pylist()):
-                    words, first = word_hashes(raw)
-                    own += [shingle_set(words[a:b], width) for a, b in zip(first[:-1], first[1:])]
-                sets.append(own)
-            keep = []
-            for i, j in zip(*(side.indices.to_pylist() for side in sides)):
-                a, b = sets[0][i], sets[1][j]
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
+            left, right = ([np.frombuffer(x, U64) for x in batch.column(c).to_pylist()] for c in ("shingles_a", "shingles_b"))
+            keep = [bool(_reach(a, [b], percent)[0]) for a, b in zip(left, right)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     schema = pairs.select("a", "b").schema
     for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
     return pairs.mapInArrow(confirm, schema)
 
 
+def _across(rows: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links between components within each band, from (band, key, component, registers, shingles)."""
+    least = _least_estimate(percent)
+    held = saved(tiles(rows, ["band"], ["key", "component", "registers", "shingles"], TILE), "band-tiles")
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                sides = [batch.column(c).slice(k, 1).flatten() for c in ("others", "rows")]
+                marks = [np.frombuffer(b"".join(x.field("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS) for x in sides]
+                sets = [[np.frombuffer(x, U64) for x in side.field("shingles").to_pylist()] for side in sides]
+                sizes = np.array([len(x) for x in sets[1]])
+                groups = sides[1].field("component").to_numpy(zero_copy_only=False)
+                found = [], []
+                for i, (mark, own, group) in enumerate(zip(marks[0], sets[0], sides[0].field("component").to_pylist())):
+                    likely = estimated_similarity(mark[None], marks[1], np.array([len(own)]), sizes) >= least
+                    at = np.flatnonzero(likely & (groups != group))
+                    # A pair that shares several bands is confirmed in the first of them.
+                    same = (marks[1][at].reshape(-1, BANDS, ROWS) == mark.reshape(BANDS, ROWS)).all(axis=2)
+                    at = at[same.argmax(axis=1) == batch.column("number")[k].as_py()]
+                    if len(at):
+                        at = at[_reach(own, [sets[1][j] for j in at], percent)]
+                        found[0].extend([i] * len(at))
+                        found[1].extend(at.tolist())
+                yield pa.RecordBatch.from_arrays([side.field("key").take(pa.array(x, pa.int64())) for side, x in zip(sides, found)],
+                                                 ["a", "b"])
+
+    last = held.groupBy("band").agg(F.max("tile").alias("_last"))
+    left = (held.join(last, "band").withColumn("tile", F.explode(F.sequence("tile", "_last")))
+            .select("band", "tile", F.col("rows").alias("others")))
+    kind = rows.schema["key"].dataType.simpleString()
+    return left.join(held, ["band", "tile"]).withColumn("number", F.col("band.number")).mapInArrow(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row of ``docs``.
@@ -181,32 +234,36 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def _components(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str, width: int,
                 percent: int) -> DataFrame:
     """(node, component) of the nodes that links join to others."""
-    bands = nodes.select("node", F.explode(_band_keys()).alias("band"))
-    shared = bands.groupBy("band").agg(F.min("node").alias("_lo"), F.max("node").alias("_hi")).filter("_lo <> _hi")
-    members = saved(bands.join(shared.select("band"), "band", "left_semi").distinct(), "band-members")
-    wanted = members.select(F.col("node").alias("id")).distinct()
-    texts = saved(join_small(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")),
-                             wanted, "id", "left_semi"), "band-texts")
-    links = labels = None
-    tried, more = 0, FIRST_HUBS
-    while True:
-        rows = members.withColumn("component", F.col("node"))
-        if labels is not None:
-            rows = (members.join(labels, "node", "left")
-                    .select("node", "band", F.coalesce("component", "node").alias("component")))
-            mixed = rows.groupBy("band").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi"))
-            rows = saved(rows.join(mixed.filter("_lo <> _hi").select("band"), "band", "left_semi"), "band-open")
-        order = F.row_number().over(Window.partitionBy("band").orderBy("node"))
-        hubs = (rows.withColumn("_rank", order).filter(F.col("_rank") <= tried + more).filter(F.col("_rank") > tried)
-                .select("band", F.col("node").alias("_hub"), F.col("component").alias("_hub_component")))
-        if labels is not None and hubs.isEmpty():
-            return labels
-        pairs = (rows.join(hubs, "band").filter("component <> _hub_component")
-                 .select(F.least("node", "_hub").alias("a"), F.greatest("node", "_hub").alias("b")).distinct())
-        new = saved(_confirmed(saved(_likely(pairs, nodes, percent), "likely-pairs"), texts, width, percent), "links")
-        links = new if links is None else links.unionByName(new)
-        labels = saved(connected_components(links, "a", "b"), "link-components")
-        tried, more = tried + more, more * MORE_HUBS
+    bands = nodes.select("node", F.explode(_bands()).alias("band"))
+    shared = (bands.groupBy("band").agg(F.min("node").alias("_lo"), F.max("node").alias("_hi"), F.count(F.lit(1)).alias("size"))
+              .filter("_lo <> _hi"))
+    members = saved(bands.join(shared.select("band", "size"), "band"), "band-members")
+    # The typical member of a group shares the most bands with the others, so it links to most of them.
+    central = members.groupBy("node").agg(F.sum("size").alias("central"))
+    members = saved(members.join(central, "node"), "band-members")
+    wanted = central.select(F.col("node").alias("id"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    sets = saved(_sets(join_small(texts, wanted, "id", "left_semi"), width), "band-sets")
+
+    order = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("central"), "node"))
+    hubs = members.withColumn("_rank", order).filter(F.col("_rank") <= HUBS).select("band", F.col("node").alias("_hub"))
+    pairs = (members.join(hubs, "band").filter("node <> _hub")
+             .select(F.least("node", "_hub").alias("a"), F.greatest("node", "_hub").alias("b")).distinct())
+    links = saved(_confirmed(saved(_likely(pairs, nodes, percent), "likely-pairs"), sets, percent), "links")
+    labels = saved(connected_components(links, "a", "b"), "link-components")
+
+    # With so few members, every pair of a group has a hub in it.
+    rows = (members.filter(F.col("size") > HUBS + 1).join(labels, "node", "left")
+            .select("band", "node", F.coalesce("component", "node").alias("component")))
+    several = (rows.groupBy("band").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi"))
+               .filter("_lo <> _hi"))
+    rows = saved(rows.join(several.select("band"), "band", "left_semi"), "open-bands")
+    if rows.isEmpty():
+        return labels
+    rows = (rows.join(nodes.select("node", "registers"), "node").join(sets.withColumnRenamed("id", "node"), "node")
+            .withColumnRenamed("node", "key"))
+    more = saved(_across(rows, percent), "links")
+    return labels if more.isEmpty() else connected_components(links.unionByName(more), "a", "b")
 
 
 def near_duplicates_job(spark: SparkSession, table_dir: str) -> DataFrame:
