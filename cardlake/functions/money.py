@@ -2,11 +2,10 @@
 
 Transaction values arrive as doubles. Totals are computed exactly: each value is
 rounded half-up to cents from its shortest decimal form (what a decimal cast
-does) and carried as a whole number of cents in a ``long``; sums of cents are
-exact, independent of row order and of how Spark splits the work, and stay in
-primitive (hash-aggregatable, code-generated) arithmetic. Only a final total is
-turned back into a double amount, by one division by 100, which gives the
-correctly rounded double of the exact total.
+does). Sums add ordinary values as whole cents in a ``long``, which stays in
+primitive (hash-aggregatable, code-generated) arithmetic, and the rare values of a
+billion or more as decimals beside them, so that no value overflows or is left out.
+Only a final total is turned back into a double amount, by one division by 100.
 """
 
 from __future__ import annotations
@@ -14,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Widest cent value accepted per transaction (about 10^18 cents); larger values
-# and NaN or infinities become null.
-_CENTS_DECIMAL = "decimal(20,2)"
+# Values from here on are summed as decimals; below, a long holds the cents of 90 million rows at the least.
+_LARGE = 1e9
+_CENTS = "decimal(38,0)"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,8 +23,16 @@ def _col(c: Column | str) -> Column:
 
 
 def cents(value: Column | str) -> Column:
-    """The value as a whole number of cents, rounded half-up from its shortest decimal form."""
-    return (_col(value).try_cast(_CENTS_DECIMAL) * F.lit(100)).cast("long")
+    """The value as a whole number of cents, rounded half-up from its shortest decimal form; null if not finite."""
+    return (_col(value).try_cast("decimal(38,2)") * F.lit(100)).cast(_CENTS)
+
+
+def cent_sum(value: Column | str) -> Column:
+    """Exact sum of the non-null values in cents; null if all are null."""
+    small = F.abs(_col(value)) < _LARGE
+    ordinary = F.sum(F.when(small, (_col(value).try_cast("decimal(12,2)") * F.lit(100)).cast("long"))).cast(_CENTS)
+    large = F.sum(F.when(~small, cents(value)))
+    return F.coalesce(ordinary + large, ordinary, large).cast(_CENTS)
 
 
 def amount(cent_total: Column | str) -> Column:
@@ -35,12 +42,12 @@ def amount(cent_total: Column | str) -> Column:
 
 def money_sum(value: Column | str) -> Column:
     """Exact sum of the non-null values at cent precision, as double; null if all are null."""
-    return amount(F.sum(cents(value)))
+    return amount(cent_sum(value))
 
 
 def money_sum_or_zero(value: Column | str) -> Column:
     """As ``money_sum`` but 0 when no value is present."""
-    return amount(F.coalesce(F.sum(cents(value)), F.lit(0).cast("long")))
+    return amount(F.coalesce(cent_sum(value), F.lit(0)))
 
 
 def dollars(value: Column | str) -> Column:

@@ -2,12 +2,8 @@
 
 Customers and the values they hold form a bipartite graph (customer - value),
 so a value shared by many customers adds one edge per holder instead of one per
-pair of holders. Connected components come from min-label propagation: every
-customer starts with its own numeric SSN; each round a value takes the smallest
-label among its holders and each customer the smallest label among its values.
-Rounds repeat until no label changes (the number of rounds follows the longest
-chain in a component). Each round's labels are checkpointed to the session's
-checkpoint folder, which keeps the plan short and survives lost executors.
+pair of holders. Each value links its holders to the smallest SSN among them, and the
+connected components of these links are the groups.
 """
 
 from __future__ import annotations
@@ -15,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.operators.components import connected_components
 from cardlake.plans.loading import ACCEPTED_WAREHOUSE_SQL, Warehouse, warehouse_snapshot
 
-# Safety stop: exceeding it raises instead of returning unfinished groups.
-MAX_ROUNDS = 1000
-
 
 def link_values(w: Warehouse) -> DataFrame:
     """(SSN, KIND, VALUE) for every linking value a customer holds, only values held by two or more."""
@@ -38,23 +32,14 @@ def link_values(w: Warehouse) -> DataFrame:
     return held.join(shared.select("KIND", "VALUE"), ["KIND", "VALUE"], "left_semi")
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(SSN, LABEL): the smallest numeric SSN reachable from each customer that has edges."""
-    edges = edges.select("SSN", F.xxhash64("KIND", "VALUE").alias("_v"), "KIND", "VALUE").checkpoint()
-    labels = edges.select("SSN").distinct().withColumn("LABEL", F.col("SSN").cast("long")).checkpoint()
-    for _ in range(max_rounds):
-        value_labels = (edges.join(labels, "SSN").groupBy("_v", "KIND", "VALUE")
-                        .agg(F.min("LABEL").alias("_vl")))
-        offered = (edges.join(value_labels, ["_v", "KIND", "VALUE"]).groupBy("SSN")
-                   .agg(F.min("_vl").alias("_offer")))
-        updated = (labels.join(offered, "SSN", "left")
-                   .select("SSN", F.least("LABEL", F.coalesce("_offer", "LABEL")).alias("LABEL"),
-                           (F.col("_offer") < F.col("LABEL")).alias("_changed"))
-                   .checkpoint())
-        if updated.filter("_changed").isEmpty():
-            return updated.drop("_changed")
-        labels = updated.drop("_changed")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+def connected_labels(held: DataFrame) -> DataFrame:
+    """(SSN, LABEL): the smallest numeric SSN reachable from each customer in (SSN, KIND, VALUE)."""
+    numbered = held.withColumn("_ssn", F.col("SSN").cast("long"))
+    smallest = numbered.groupBy("KIND", "VALUE").agg(F.min("_ssn").alias("_smallest"))
+    links = numbered.join(smallest, ["KIND", "VALUE"]).select("_ssn", "_smallest")
+    labels = connected_components(links, "_ssn", "_smallest")
+    return (numbered.select("SSN", "_ssn").distinct().join(labels, F.col("_ssn") == F.col("node"))
+            .select("SSN", F.col("component").alias("LABEL")))
 
 
 def linked_customer_groups(w: Warehouse) -> DataFrame:

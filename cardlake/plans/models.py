@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions import money, text
@@ -104,28 +104,36 @@ def transaction_anomaly_scores(w: Warehouse, threshold: float = 6.0) -> DataFram
                          ((score > threshold) & (F.col("CARD_TRANSACTIONS") >= 5)).alias("IS_ANOMALY"))
 
 
-def monthly_spend_forecast(w: Warehouse, history: int = 12) -> DataFrame:
-    """Next month's count and value per type group from a least-squares trend over the last months."""
+def monthly_spend_forecast(w: Warehouse) -> DataFrame:
+    """Count and value per type group of the month after the last one with data, from a least-squares trend.
+
+    A type's series runs from its first month to the last month of any type; months without sales count as zero.
+    """
     billed = with_billing_month(w.transactions).filter(F.col("YEAR").isNotNull())
-    monthly = billed.groupBy(text.fold("TRANSACTION_TYPE").alias("_folded"), "YEAR", "MONTH").agg(
-        F.min("TRANSACTION_TYPE").alias("_spelling"), F.count(F.lit(1)).alias("_n"),
-        money.money_sum_or_zero("TRANSACTION_VALUE").alias("_v"))
-    monthly = monthly.withColumn("_t", F.col("YEAR") * 12 + F.col("MONTH") - 1)
-    series = Window.partitionBy("_folded")
-    recent = monthly.withColumn("_last", F.max("_t").over(series)).filter(F.col("_t") > F.col("_last") - history)
-    fit = recent.groupBy("_folded").agg(
-        F.min("_spelling").alias("TRANSACTION_TYPE"), F.max("_t").alias("_last"),
-        F.count(F.lit(1)).alias("BASED_ON_MONTHS"),
-        F.regr_slope("_n", "_t").alias("_sn"), F.regr_intercept("_n", "_t").alias("_in"),
-        F.regr_slope("_v", "_t").alias("_sv"), F.regr_intercept("_v", "_t").alias("_iv"),
-        F.avg("_n").alias("_an"), F.avg("_v").alias("_av"))
+    spelled = billed.groupBy("TRANSACTION_TYPE", (F.col("YEAR") * 12 + F.col("MONTH") - 1).alias("_t")).agg(
+        F.count(F.lit(1)).alias("_n"), money.money_sum_or_zero("TRANSACTION_VALUE").alias("_v"))
+    monthly = spelled.groupBy(text.fold("TRANSACTION_TYPE").alias("_folded"), "_t").agg(
+        F.min("TRANSACTION_TYPE").alias("_spelling"), F.sum("_n").alias("_n"), F.sum("_v").alias("_v"))
+    last = monthly.agg(F.max("_t").alias("_last"))
+    place = F.col("_t") - F.min("_t").over(Window.partitionBy("_folded"))
+    sums = monthly.withColumn("_x", place).groupBy("_folded").agg(
+        F.min("_spelling").alias("TRANSACTION_TYPE"), F.min("_t").alias("_first"),
+        *(F.sum(y).cast("double").alias(f"{y}_sum") for y in ("_n", "_v")),
+        *(F.sum(F.col("_x") * F.col(y)).cast("double").alias(f"{y}_turn") for y in ("_n", "_v")))
+    fit = sums.crossJoin(F.broadcast(last)).withColumn("BASED_ON_MONTHS", (F.col("_last") - F.col("_first") + 1).cast("long"))
+    n = F.col("BASED_ON_MONTHS").cast("double")
+
+    def following(y: str) -> Column:
+        """The trend line over places 0 to n - 1, read at place n."""
+        middle, spread = (n - 1) / 2, n * (n * n - 1) / 12
+        slope = F.coalesce(F.try_divide(F.col(f"{y}_turn") - middle * F.col(f"{y}_sum"), spread), F.lit(0.0))
+        return F.col(f"{y}_sum") / n + slope * (n - middle)
+
     nxt = F.col("_last") + 1
-    count = F.coalesce(F.col("_in") + F.col("_sn") * nxt, F.col("_an"))
-    value = F.coalesce(F.col("_iv") + F.col("_sv") * nxt, F.col("_av"))
     return fit.select("TRANSACTION_TYPE", F.floor(nxt / 12).cast("int").alias("YEAR"),
                       (F.pmod(nxt, F.lit(12)) + 1).cast("int").alias("MONTH"), "BASED_ON_MONTHS",
-                      F.greatest(count, F.lit(0.0)).alias("FORECAST_COUNT"),
-                      F.round(value, 2).alias("FORECAST_VALUE"))
+                      F.greatest(following("_n"), F.lit(0.0)).alias("FORECAST_COUNT"),
+                      F.round(following("_v"), 2).alias("FORECAST_VALUE"))
 
 
 # ---------------------------------------------------------------------------

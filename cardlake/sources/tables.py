@@ -1,11 +1,12 @@
 """Versioned table folders for a file-based warehouse.
 
 Parquet files cannot be updated in place, and a job must never overwrite the
-files it is reading. Each table therefore lives in numbered version folders
-``<root>/<table>/v000001`` and a small version log ``<root>/<table>/_log`` (a
+files it is reading. Each table therefore lives in version folders
+``<root>/<table>/v000001-<attempt>`` and a small version log ``<root>/<table>/_log`` (a
 Parquet table with one row per committed version). Writers add a new version
-and then log it; readers take the latest logged version, and every earlier
-version stays readable. Appends add files to the current version's folder
+and then log its folder; readers take the latest logged version, and every earlier
+version stays readable. A folder that a stopped run left without a log entry does
+not count, and the next attempt writes one of its own. Appends add files to the current version's folder
 through Spark's commit protocol. One writer per table is assumed.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,13 +39,14 @@ class TableStore:
         self.root = root.rstrip("/")
         # Versions this writer has seen or committed (one writer per table).
         self._known: dict[str, int] = {}
+        self._folders: dict[tuple[str, int], str] = {}
         self._declared: dict[str, tuple[str | None, str | None]] = {}
 
     def _log_path(self, table: str) -> str:
         return f"{self.root}/{table}/_log"
 
-    def _version_path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v{version:06d}"
+    def _new_path(self, table: str, version: int) -> str:
+        return f"{self.root}/{table}/v{version:06d}-{uuid.uuid4().hex[:12]}"
 
     def log(self, table: str) -> DataFrame:
         try:
@@ -68,7 +71,12 @@ class TableStore:
             version = self.current_version(table)
         if version is None:
             raise FileNotFoundError(f"table {table!r} has no version under {self.root}")
-        return self._version_path(table, version)
+        if (table, version) not in self._folders:
+            row = self.log(table).filter(F.col("version") == version).select("path").first()
+            if row is None:
+                raise FileNotFoundError(f"table {table!r} has no version {version} under {self.root}")
+            self._folders[table, version] = row["path"]
+        return self._folders[table, version]
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         return self.spark.read.parquet(self.path(table, version))
@@ -80,20 +88,22 @@ class TableStore:
             self._declared[table] = (None, None) if row is None else (row["schema"], row["key"])
         return self._declared[table]
 
-    def _commit(self, table: str, version: int, operation: str, schema: str | None, key: str | None) -> None:
+    def _commit(self, table: str, version: int, path: str, operation: str, schema: str | None, key: str | None) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame(
-            [(version, self._version_path(table, version), operation, now, schema, key)], LOG_SCHEMA)
+            [(version, path, operation, now, schema, key)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log_path(table))
         self._known[table] = version
+        self._folders[table, version] = path
 
     def create(self, table: str, schema: T.StructType, key: str | None = None) -> bool:
         """Create an empty first version declared with ``schema`` and ``key`` if the table is absent."""
         if self.exists(table):
             return False
-        self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self._version_path(table, 1))
+        path = self._new_path(table, 1)
+        self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
         self._declared[table] = (schema.json(), key)
-        self._commit(table, 1, "create", schema.json(), key)
+        self._commit(table, 1, path, "create", schema.json(), key)
         return True
 
     def write_version(self, table: str, df: DataFrame, operation: str = "write") -> int:
@@ -108,8 +118,9 @@ class TableStore:
         if schema_json:
             declared = T.StructType.fromJson(json.loads(schema_json))
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
-        df.write.mode("errorifexists").parquet(self._version_path(table, version))
-        self._commit(table, version, operation, schema_json, key)
+        path = self._new_path(table, version)
+        df.write.mode("errorifexists").parquet(path)
+        self._commit(table, version, path, operation, schema_json, key)
         return version
 
     def append(self, table: str, df: DataFrame) -> None:

@@ -171,16 +171,13 @@ def first_arrivals(stream: DataFrame, key: str, order: Sequence[str], exact_ties
     in input order wins, which is arrival order when each batch's input is an
     arrival-ordered file. ``exact_ties=True`` instead orders every key's copies
     of a batch by ``order`` in a pandas state function; exact for any input, but
-    it pays a Python call per key. Quarantined rows are kept once per distinct
-    content.
+    it pays a Python call per key. All quarantined rows are kept, equal ones too.
     """
     if not exact_ties:
         tagged = stream.withColumn("_dedup_key", F.when(F.col(REASON).isNull(), F.col(key)))
-        tagged = tagged.withColumn("_row_hash", F.when(F.col(REASON).isNotNull(), F.xxhash64(
-            *[F.col(c) for c in stream.columns])))
-        return tagged.dropDuplicates(["_dedup_key", "_row_hash"]).drop("_dedup_key", "_row_hash")
-    group = F.coalesce(F.col(key).cast("string"),
-                       F.concat(F.lit("row:"), F.xxhash64(*[F.col(c) for c in stream.columns]).cast("string")))
+        tagged = tagged.withColumn("_row_name", F.when(F.col(REASON).isNotNull(), F.expr("uuid()")))
+        return tagged.dropDuplicates(["_dedup_key", "_row_name"]).drop("_dedup_key", "_row_name")
+    group = F.coalesce(F.col(key).cast("string"), F.concat(F.lit("row:"), F.expr("uuid()")))
     keyed = stream.withColumn("_group", group)
     return keyed.groupBy("_group").applyInPandasWithState(
         _first_arrival(order, keyed.columns), keyed.schema, "seen boolean", "append", "NoTimeout").drop("_group")

@@ -82,7 +82,7 @@ def ingest_transactions(spark: SparkSession, stream: DataFrame, customers: DataF
 BILL_SCHEMA = T.StructType([
     T.StructField("CUST_CC_NO", T.StringType()), T.StructField("YEAR", T.IntegerType()),
     T.StructField("MONTH", T.IntegerType()), T.StructField("TRANSACTION_COUNT", T.LongType()),
-    T.StructField("_cents", T.LongType()),
+    T.StructField("_cents", T.DecimalType(38, 0)),
 ])
 
 
@@ -106,7 +106,7 @@ def stream_monthly_bills(spark: SparkSession, stream: DataFrame, customers: Data
     billed = with_billing_month(kept.filter(F.col(REASON).isNull() & F.col("CUST_CC_NO").isNotNull())) \
         .filter(F.col("YEAR").isNotNull())
     running = billed.groupBy("CUST_CC_NO", "YEAR", "MONTH").agg(
-        F.count(F.lit(1)).alias("TRANSACTION_COUNT"), F.sum(money.cents("TRANSACTION_VALUE")).alias("_cents"))
+        F.count(F.lit(1)).alias("TRANSACTION_COUNT"), money.cent_sum("TRANSACTION_VALUE").alias("_cents"))
     run_until_caught_up(running.writeStream.outputMode("update").foreachBatch(_append_changes(bills)), checkpoint)
     return bills.read_current(["CUST_CC_NO", "YEAR", "MONTH"], BILL_SCHEMA).select(
         "CUST_CC_NO", "YEAR", "MONTH", "TRANSACTION_COUNT", money.amount("_cents").alias("MONTHLY_BILL"))
@@ -139,25 +139,25 @@ def stream_type_counts(spark: SparkSession, stream: DataFrame, customers: DataFr
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("BRANCH_CODE", T.LongType()), T.StructField("WINDOW_START", T.TimestampType()),
-    T.StructField("TRANSACTION_COUNT", T.LongType()), T.StructField("_cents", T.LongType()),
+    T.StructField("TRANSACTION_COUNT", T.LongType()), T.StructField("_cents", T.DecimalType(38, 0)),
 ])
 
 
 def stream_branch_hourly_volume(spark: SparkSession, stream: DataFrame, out_root: str, checkpoint: str,
-                                order: Sequence[str] = ("RECEIVED_AT",), allowed_delay: str = "1 hour") -> DataFrame:
+                                order: Sequence[str] = ("RECEIVED_AT",), allowed_delay: str | None = None) -> DataFrame:
     """Transactions and value per branch and hour of arrival (first arrival per id only).
 
-    Hours are event-time windows on RECEIVED_AT with a watermark: once the
-    watermark passes an hour's end, the hour can no longer change and its state
-    is dropped, so the state stays bounded by the open hours. Each micro-batch
+    A file may bring an hour's rows at any time later, so by default every hour
+    stays open and no row is dropped. With ``allowed_delay`` an hour closes that
+    long after its end: its state goes, and rows that come later are left out. Each micro-batch
     appends the hours it changed; readers take each hour's newest row.
     """
     hourly = BatchTable(spark, f"{out_root}/branch_hourly")
-    timed = stream.withWatermark("RECEIVED_AT", allowed_delay)
+    timed = stream.withWatermark("RECEIVED_AT", allowed_delay) if allowed_delay else stream
     kept = first_arrivals(classify_arrivals(timed, None, None), "TRANSACTION_ID", order) \
         .filter(F.col(REASON).isNull())
     volume = kept.groupBy("BRANCH_CODE", F.window("RECEIVED_AT", "1 hour").alias("_w")).agg(
-        F.count(F.lit(1)).alias("TRANSACTION_COUNT"), F.sum(money.cents("TRANSACTION_VALUE")).alias("_cents"))
+        F.count(F.lit(1)).alias("TRANSACTION_COUNT"), money.cent_sum("TRANSACTION_VALUE").alias("_cents"))
     emitted = volume.select("BRANCH_CODE", F.col("_w.start").alias("WINDOW_START"), "TRANSACTION_COUNT", "_cents")
     run_until_caught_up(emitted.writeStream.outputMode("update").foreachBatch(_append_changes(hourly)), checkpoint)
     return hourly.read_current(["BRANCH_CODE", "WINDOW_START"], HOURLY_SCHEMA).select(

@@ -144,3 +144,10 @@ def test_date_of_parts_reads_whole_numbers(spark):
                                "y string, m string, d string")
     got = [r[0] for r in df.select(dates.date_of_parts("y", "m", "d")).collect()]
     assert got == [None, dt.date(2018, 2, 28), None, dt.date(2020, 2, 29), None, None, None, dt.date(2018, 1, 7)]
+
+
+def test_money_sums_keep_large_values(spark):
+    rows = [("a", 2e17), ("a", 1e18), ("a", 0.1), ("a", None), ("b", None), ("c", 1e9), ("c", 0.005), ("d", -2e17), ("d", 0.25)]
+    frame = spark.createDataFrame(rows, "k string, v double")
+    found = {r.k: r.s for r in frame.groupBy("k").agg(money.money_sum("v").alias("s")).collect()}
+    assert found == {"a": 1.2e18, "b": None, "c": 1000000000.01, "d": -2e17 + 0.25}
