@@ -20,7 +20,7 @@ from cardlake.llm.language_id import fold
 from cardlake.llm.words import _CODES, U64, span_hashes, text_slices, word_spans
 
 #: Labelled documents that the model learns from at most.
-SAMPLE = 12_000
+SAMPLE = 8_000
 #: Bytes of a word's beginning that the lexicon may hold instead of the word.
 BEGINNINGS = (4, 5, 6)
 #: How many times more frequent in toxic texts a lexicon word is, and in how many of them at least.
