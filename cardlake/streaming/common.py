@@ -1,5 +1,5 @@
 """Building blocks of the streaming jobs: landing-folder sources, batch-keyed result
-tables, and the first-arrival de-duplication operator.
+tables, and the choice of each key's first arrival.
 
 Sinks are written so that replaying a micro-batch after a restart changes
 nothing: a batch writes only to folders named by its batch id, in overwrite
@@ -10,15 +10,16 @@ readers take the newest. Previous versions stay readable.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cardlake.operators.relational import join_small
+
 REASON = "_reason"
 
 
@@ -49,9 +50,14 @@ class BatchTable:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
-    def read_batches(self, schema: T.StructType | None = None) -> DataFrame:
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/batch={batch_id}")
+
+    def read_batches(self, schema: T.StructType | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before one."""
         try:
-            return self.spark.read.parquet(self.root).drop("batch")
+            rows = self.spark.read.parquet(self.root)
+            return (rows if before is None else rows.filter(F.col("batch") < before)).drop("batch")
         except AnalysisException:
             if schema is None:
                 raise
@@ -64,34 +70,25 @@ class BatchTable:
             return None
         return None if row is None or row[0] is None else int(row[0])
 
-    def read_current(self, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-        """Latest row per key (for sinks that append each batch's changed groups).
+    def read_totals(self, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+        """Sums per key over all batches (for sinks that append what each batch adds to its groups).
 
         Reads the newest compacted base, if any, plus only the batches after it.
         """
-        values = [c for c in schema.fieldNames() if c not in keys]
         upto = self._compacted_upto()
-        parts = []
-        if upto is not None:
-            base = self.spark.read.parquet(f"{self.root}/_compacted/upto={upto}")
-            parts.append(base.select(*keys, *values, F.lit(upto).alias("batch")))
+        parts = [] if upto is None else [self.spark.read.parquet(f"{self.root}/_compacted/upto={upto}")]
         try:
             batches = self.spark.read.parquet(self.root)
-            if upto is not None:
-                batches = batches.filter(F.col("batch") > upto)
-            parts.append(batches.select(*keys, *values, "batch"))
+            parts.append(batches if upto is None else batches.filter(F.col("batch") > upto))
         except AnalysisException:
             pass
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part)
-        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-        return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        rows = self.spark.createDataFrame([], schema)
+        for part in parts:
+            rows = rows.unionByName(part.select(schema.fieldNames()))
+        return rows.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema if f.name not in keys])
 
     def compact(self, keys: Sequence[str], schema: T.StructType) -> int | None:
-        """Write every key's current row as a compacted base covering all batches so far.
+        """Write every key's sums so far as a compacted base covering all batches.
 
         Later reads start from the base instead of every batch folder. Batch
         folders are left in place (a retention job may remove those the base
@@ -104,8 +101,7 @@ class BatchTable:
         if row is None or row[0] is None:
             return None
         last = int(row[0])
-        current = self.read_current(keys, schema)
-        current.write.mode("overwrite").parquet(f"{self.root}/_compacted/upto={last}")
+        self.read_totals(keys, schema).write.mode("overwrite").parquet(f"{self.root}/_compacted/upto={last}")
         return last
 
     # Rewritten per batch: one full version per batch.
@@ -139,45 +135,13 @@ class BatchTable:
         return self.spark.createDataFrame([], schema) if version is None else self.read_version(version)
 
 
-def _first_arrival(order: Sequence[str], columns: list[str]) -> Callable:
-    def keep_first(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = next(batches)
-        for more in batches:
-            rows = pd.concat([rows, more], ignore_index=True)
-        if len(rows) == 1:
-            if rows[REASON].iat[0] is not None and not pd.isna(rows[REASON].iat[0]):
-                yield rows
-            elif not state.exists:
-                state.update((True,))
-                yield rows
-            return
-        flagged = rows[REASON].notna()
-        out = rows[flagged]
-        clean = rows[~flagged]
-        if len(clean) and not state.exists:
-            state.update((True,))
-            out = pd.concat([out, clean.sort_values(list(order), kind="mergesort").iloc[[0]]], ignore_index=True)
-        yield out[columns]
-    return keep_first
-
-
-def first_arrivals(stream: DataFrame, key: str, order: Sequence[str], exact_ties: bool = False) -> DataFrame:
-    """Keep, per ``key``, only the first row ever to arrive among rows without a
-    ``_reason``; rows with a reason pass through untouched.
-
-    The seen keys live in the streaming state store, so a later copy is dropped
-    however late it comes. By default this is Spark's native streaming
-    de-duplication (JVM, key-only state): within one micro-batch the first copy
-    in input order wins, which is arrival order when each batch's input is an
-    arrival-ordered file. ``exact_ties=True`` instead orders every key's copies
-    of a batch by ``order`` in a pandas state function; exact for any input, but
-    it pays a Python call per key. All quarantined rows are kept, equal ones too.
+def first_arrivals(batch: DataFrame, seen: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The first row in ``order`` of each ``key`` of a batch that ``seen`` does not hold yet.
+
+    The choice does not depend on how the batch's rows are laid out. Of ``seen`` only the keys
+    are read, and only those that the batch has too are kept for the comparison.
     """
-    if not exact_ties:
-        tagged = stream.withColumn("_dedup_key", F.when(F.col(REASON).isNull(), F.col(key)))
-        tagged = tagged.withColumn("_row_name", F.when(F.col(REASON).isNotNull(), F.expr("uuid()")))
-        return tagged.dropDuplicates(["_dedup_key", "_row_name"]).drop("_dedup_key", "_row_name")
-    group = F.coalesce(F.col(key).cast("string"), F.concat(F.lit("row:"), F.expr("uuid()")))
-    keyed = stream.withColumn("_group", group)
-    return keyed.groupBy("_group").applyInPandasWithState(
-        _first_arrival(order, keyed.columns), keyed.schema, "seen boolean", "append", "NoTimeout").drop("_group")
+    row = F.min_by(F.struct(*batch.columns), F.struct(*order))
+    firsts = batch.groupBy(F.col(key).alias("_key")).agg(row.alias("_row")).select("_row.*")
+    known = join_small(seen.select(key), batch.select(key).distinct(), key, "left_semi")
+    return join_small(firsts, known, key, "left_anti").select(batch.columns)

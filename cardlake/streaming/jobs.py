@@ -4,9 +4,8 @@
   transaction id, and append the cleaned rows to the warehouse; no row is
   dropped for lateness.
 * ``stream_monthly_bills`` / ``stream_type_counts`` / ``stream_branch_hourly_volume``:
-  streaming aggregations (state store) that emit the groups each micro-batch
-  changed; the sink appends them and readers take each group's newest row
-  (late rows update their own month; no month is closed early).
+  the same choice of rows, of which each micro-batch appends what it adds to every
+  group; readers sum these (late rows count in their own month; none is closed early).
 * ``stream_late_arrivals``: a native streaming aggregation of arrival delays.
 * ``stream_customer_upserts``: apply change requests batch by batch.
 * ``stream_loan_feed_refresh``: keep the latest response per URL and reload the
@@ -19,7 +18,7 @@ rewrites only that batch's folders.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,26 +55,36 @@ def classify_arrivals(stream: DataFrame, customers: DataFrame | None, branches:
     return cleaned.withColumn(REASON, reason).drop("_customer_ok", "_branch_ok")
 
 
-def kept_transactions(stream: DataFrame, customers: DataFrame | None, branches: DataFrame | None,
-                      order: Sequence[str] = ("RECEIVED_AT",)) -> DataFrame:
-    """Classified arrivals with only the first arrival of each clean transaction id kept."""
-    return first_arrivals(classify_arrivals(stream, customers, branches), "TRANSACTION_ID", order)
+def _run_over_kept(spark: SparkSession, arrivals: DataFrame, out_root: str, checkpoint: str, order: Sequence[str],
+                   schema: T.StructType, then: Callable[[DataFrame, int], None] | None = None) -> BatchTable:
+    """Store the first arrival of each clean transaction id, in the columns of ``schema``, and quarantine
+    the rows with a reason; ``then`` gets what each micro-batch has added. Returns the stored table.
 
-
-def ingest_transactions(spark: SparkSession, stream: DataFrame, customers: DataFrame, branches: DataFrame,
-                        out_root: str, checkpoint: str, order: Sequence[str] = ("RECEIVED_AT",)) -> DataFrame:
-    """Run the ingest until caught up; returns the ingested transactions (stored layout)."""
+    The ids seen so far are those of the table, so a later copy is dropped however late it
+    comes, and a repeated batch is compared with the batches before it only.
+    """
     table, quarantine = BatchTable(spark, f"{out_root}/transactions"), BatchTable(spark, f"{out_root}/_quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        table.write_batch(batch.filter(F.col(REASON).isNull()).select(schemas.TRANSACTION_COLUMNS), batch_id)
+        clean = batch.filter(F.col(REASON).isNull())
+        new = first_arrivals(clean, table.read_batches(schema, before=batch_id), "TRANSACTION_ID", order)
+        table.write_batch(new.select(schema.fieldNames()), batch_id)
         quarantine.write_batch(batch.filter(F.col(REASON).isNotNull())
                                .select(*schemas.TRANSACTION_COLUMNS, "RECEIVED_AT", schemas.CORRUPT, REASON), batch_id)
         batch.unpersist()
+        if then:
+            then(table.read_batch(batch_id), batch_id)
+
+    run_until_caught_up(arrivals.writeStream.foreachBatch(sink), checkpoint)
+    return table
 
-    kept = kept_transactions(stream, customers, branches, order)
-    run_until_caught_up(kept.writeStream.foreachBatch(sink), checkpoint)
+
+def ingest_transactions(spark: SparkSession, stream: DataFrame, customers: DataFrame, branches: DataFrame,
+                        out_root: str, checkpoint: str, order: Sequence[str] = ("RECEIVED_AT",)) -> DataFrame:
+    """Run the ingest until caught up; returns the ingested transactions (stored layout)."""
+    table = _run_over_kept(spark, classify_arrivals(stream, customers, branches), out_root, checkpoint, order,
+                           schemas.STORED_TRANSACTION)
     return table.read_batches(schemas.STORED_TRANSACTION)
 
 
@@ -86,29 +95,23 @@ BILL_SCHEMA = T.StructType([
 ])
 
 
-def _append_changes(table: BatchTable):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-    return sink
-
-
 def stream_monthly_bills(spark: SparkSession, stream: DataFrame, customers: DataFrame, branches: DataFrame,
                          out_root: str, checkpoint: str, order: Sequence[str] = ("RECEIVED_AT",)) -> DataFrame:
     """Keep every card's monthly bill current as transactions arrive; returns the current bills.
 
-    A streaming aggregation keeps each card-month's count and cent total in the
-    state store; every micro-batch emits the card-months it changed (late rows
-    update their own month; no month is closed), which are appended to the
-    bills table. Readers take each card-month's newest row.
+    Every micro-batch appends the counts and cents it adds to each card-month
+    (late rows add to their own month; no month is closed). Readers sum them.
     """
     bills = BatchTable(spark, f"{out_root}/monthly_bills")
-    kept = kept_transactions(stream, customers, branches, order)
-    billed = with_billing_month(kept.filter(F.col(REASON).isNull() & F.col("CUST_CC_NO").isNotNull())) \
-        .filter(F.col("YEAR").isNotNull())
-    running = billed.groupBy("CUST_CC_NO", "YEAR", "MONTH").agg(
-        F.count(F.lit(1)).alias("TRANSACTION_COUNT"), money.cent_sum("TRANSACTION_VALUE").alias("_cents"))
-    run_until_caught_up(running.writeStream.outputMode("update").foreachBatch(_append_changes(bills)), checkpoint)
-    return bills.read_current(["CUST_CC_NO", "YEAR", "MONTH"], BILL_SCHEMA).select(
+
+    def add(kept: DataFrame, batch_id: int) -> None:
+        billed = with_billing_month(kept.filter(F.col("CUST_CC_NO").isNotNull())).filter(F.col("YEAR").isNotNull())
+        bills.write_batch(billed.groupBy("CUST_CC_NO", "YEAR", "MONTH").agg(
+            F.count(F.lit(1)).alias("TRANSACTION_COUNT"), money.cent_sum("TRANSACTION_VALUE").alias("_cents")), batch_id)
+
+    _run_over_kept(spark, classify_arrivals(stream, customers, branches), out_root, checkpoint, order,
+                   schemas.STORED_TRANSACTION, add)
+    return bills.read_totals(["CUST_CC_NO", "YEAR", "MONTH"], BILL_SCHEMA).select(
         "CUST_CC_NO", "YEAR", "MONTH", "TRANSACTION_COUNT", money.amount("_cents").alias("MONTHLY_BILL"))
 
 
@@ -121,16 +124,17 @@ def stream_type_counts(spark: SparkSession, stream: DataFrame, customers: DataFr
                        out_root: str, checkpoint: str, order: Sequence[str] = ("RECEIVED_AT",)) -> DataFrame:
     """Running count and share of each type group over the kept transactions.
 
-    The stream counts each exact spelling (a small state: one row per
-    spelling); spellings are grouped ignoring case and accents, and shares
-    taken, when the counts are read.
+    Each exact spelling is counted (few rows); spellings are grouped ignoring
+    case and accents, and shares taken, when the counts are read.
     """
     counts = BatchTable(spark, f"{out_root}/type_counts")
-    kept = kept_transactions(stream, customers, branches, order).filter(F.col(REASON).isNull())
-    per_spelling = kept.groupBy("TRANSACTION_TYPE").agg(F.count(F.lit(1)).alias("TRANSACTION_COUNT"))
-    run_until_caught_up(per_spelling.writeStream.outputMode("update").foreachBatch(_append_changes(counts)),
-                        checkpoint)
-    current = counts.read_current(["TRANSACTION_TYPE"], TYPE_SCHEMA)
+
+    def add(kept: DataFrame, batch_id: int) -> None:
+        counts.write_batch(kept.groupBy("TRANSACTION_TYPE").agg(F.count(F.lit(1)).alias("TRANSACTION_COUNT")), batch_id)
+
+    _run_over_kept(spark, classify_arrivals(stream, customers, branches), out_root, checkpoint, order,
+                   schemas.STORED_TRANSACTION, add)
+    current = counts.read_totals(["TRANSACTION_TYPE"], TYPE_SCHEMA)
     groups = rel.folded_groups(current, "TRANSACTION_TYPE",
                                [F.sum("TRANSACTION_COUNT").cast("long").alias("TRANSACTION_COUNT")])
     return groups.select("TRANSACTION_TYPE", "TRANSACTION_COUNT",
@@ -143,24 +147,26 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
+_ARRIVED = T.StructType([*schemas.STORED_TRANSACTION, T.StructField("RECEIVED_AT", T.TimestampType())])
+
+
 def stream_branch_hourly_volume(spark: SparkSession, stream: DataFrame, out_root: str, checkpoint: str,
-                                order: Sequence[str] = ("RECEIVED_AT",), allowed_delay: str | None = None) -> DataFrame:
+                                order: Sequence[str] = ("RECEIVED_AT",)) -> DataFrame:
     """Transactions and value per branch and hour of arrival (first arrival per id only).
 
-    A file may bring an hour's rows at any time later, so by default every hour
-    stays open and no row is dropped. With ``allowed_delay`` an hour closes that
-    long after its end: its state goes, and rows that come later are left out. Each micro-batch
-    appends the hours it changed; readers take each hour's newest row.
+    A file may bring an hour's rows at any time later, so every hour stays open and no row is
+    dropped. Each micro-batch appends what it adds to its hours; readers sum them.
     """
     hourly = BatchTable(spark, f"{out_root}/branch_hourly")
-    timed = stream.withWatermark("RECEIVED_AT", allowed_delay) if allowed_delay else stream
-    kept = first_arrivals(classify_arrivals(timed, None, None), "TRANSACTION_ID", order) \
-        .filter(F.col(REASON).isNull())
-    volume = kept.groupBy("BRANCH_CODE", F.window("RECEIVED_AT", "1 hour").alias("_w")).agg(
-        F.count(F.lit(1)).alias("TRANSACTION_COUNT"), money.cent_sum("TRANSACTION_VALUE").alias("_cents"))
-    emitted = volume.select("BRANCH_CODE", F.col("_w.start").alias("WINDOW_START"), "TRANSACTION_COUNT", "_cents")
-    run_until_caught_up(emitted.writeStream.outputMode("update").foreachBatch(_append_changes(hourly)), checkpoint)
-    return hourly.read_current(["BRANCH_CODE", "WINDOW_START"], HOURLY_SCHEMA).select(
+
+    def add(kept: DataFrame, batch_id: int) -> None:
+        volume = kept.groupBy("BRANCH_CODE", F.window("RECEIVED_AT", "1 hour").alias("_w")).agg(
+            F.count(F.lit(1)).alias("TRANSACTION_COUNT"), money.cent_sum("TRANSACTION_VALUE").alias("_cents"))
+        hourly.write_batch(volume.select("BRANCH_CODE", F.col("_w.start").alias("WINDOW_START"), "TRANSACTION_COUNT",
+                                         "_cents"), batch_id)
+
+    _run_over_kept(spark, classify_arrivals(stream, None, None), out_root, checkpoint, order, _ARRIVED, add)
+    return hourly.read_totals(["BRANCH_CODE", "WINDOW_START"], HOURLY_SCHEMA).select(
         "BRANCH_CODE", "WINDOW_START", "TRANSACTION_COUNT", money.amount("_cents").alias("TOTAL_VALUE"))
 
 

@@ -237,9 +237,24 @@ def test_compacted_batch_tables_read_the_same(spark):
     table = BatchTable(spark, scratch())
     table.write_batch(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], schema), 0)
     table.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
-    before = sorted_rows(table.read_current(["k"], schema))
+    before = sorted_rows(table.read_totals(["k"], schema))
     assert table.compact(["k"], schema) == 1
-    assert sorted_rows(table.read_current(["k"], schema)) == before
+    assert sorted_rows(table.read_totals(["k"], schema)) == before
     table.write_batch(spark.createDataFrame([("b", 7), ("c", 1)], schema), 2)
-    assert sorted_rows(table.read_current(["k"], schema)) == sorted([("a", 2), ("b", 7), ("c", 1), (None, 5)],
+    assert sorted_rows(table.read_totals(["k"], schema)) == sorted([("a", 3), ("b", 8), ("c", 1), (None, 5)],
                                                                      key=repr)
+
+
+def test_the_earliest_arrival_of_a_file_is_kept_whatever_its_place(spark, tmp_path):
+    # Made-up transactions: copies of one id out of order in a file, and an earlier copy that comes in a later file.
+    def row(i, hour, value):
+        return (i, "1", "2", "2018", None, None, None, "Gas", value, dt.datetime(2018, 2, 1, hour), None)
+
+    landing = f"{tmp_path}/landing"
+    for rows in ([row(1, 11, 11.0), row(1, 10, 10.0), row(2, 12, 12.0)], [row(2, 9, 9.0), row(3, 9, 3.0)]):
+        spark.createDataFrame(rows, schemas.RAW_TRANSACTION).coalesce(1).write.mode("append").parquet(landing)
+        w = loading.Warehouse(*(spark.createDataFrame([], x) for x in (
+            schemas.STORED_CUSTOMER, schemas.STORED_BRANCH, schemas.STORED_TRANSACTION)))
+        kept = jobs.ingest_transactions(spark, landing_stream(spark, landing, schemas.RAW_TRANSACTION), w.customers,
+                                        w.branches, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert sorted((r.TRANSACTION_ID, r.TRANSACTION_VALUE) for r in kept.collect()) == [(1, 10.0), (2, 12.0), (3, 3.0)]
