@@ -116,23 +116,39 @@ def _replay(rank_file: bytes) -> MergeReplay:
     return MergeReplay(rank_file)
 
 
-def with_token_ids(docs: DataFrame, rank_file: bytes, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def _encoded(batches: Iterable[pa.RecordBatch], rank_file: bytes, ids_col: str) -> Iterator[pa.RecordBatch]:
+    """Each batch with the ids of its last column, the texts, in that column's place."""
+    encoder = _replay(rank_file).encoder
+    for batch in batches:
+        ids = id_lists(list(encoder.texts(batch.column(batch.num_columns - 1).to_pylist())), "<i4")
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], ids_col])
+
+
+def _decoded(batches: Iterable[pa.RecordBatch], rank_file: bytes, at: int, to: str) -> Iterator[pa.RecordBatch]:
+    """Each batch with the texts of the ids in column ``at`` as a further column."""
+    replay = _replay(rank_file)
+    for batch in batches:
+        texts = [None if not own.is_valid else replay.text_bytes(own.values.to_numpy()).tobytes().decode("utf-8", "replace")
+                 for own in batch.column(at)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, to])
+
+
+def with_token_ids(docs: DataFrame, rank_file: bytes, text_col: str = "text", ids_col: str = "ids",
+                   decoded_col: str | None = None) -> DataFrame:
     """``docs`` with the token ids of ``text_col`` as an array in ``ids_col``, which replaces a column of that name.
 
     ``rank_file`` is the content of a vocabulary's rank file. Every whole text is encoded without
-    special tokens; an empty or null text has no ids.
+    special tokens; an empty or null text has no ids. With ``decoded_col``, the text decoded from
+    the ids stands in that column, which replaces one of that name too; it takes no second Python process.
     """
-    others = [c for c in docs.columns if c.lower() != ids_col.lower()]
+    replaced = {c.lower() for c in (ids_col, decoded_col) if c}
+    others = [c for c in docs.columns if c.lower() not in replaced]
     source = docs.select(*others, F.col(text_col).cast("string").alias("_encoded"))
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _replay(rank_file).encoder
-        for batch in batches:
-            ids = id_lists(list(encoder.texts(batch.column(len(others)).to_pylist())), "<i4")
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*others, ids_col])
-
-    kept = source.schema.fields[:-1]
-    return source.mapInArrow(encode, T.StructType([*kept, T.StructField(ids_col, T.ArrayType(T.IntegerType()))]))
+    kept = [*source.schema.fields[:-1], T.StructField(ids_col, T.ArrayType(T.IntegerType()))]
+    if decoded_col is None:
+        return source.mapInArrow(lambda batches: _encoded(batches, rank_file, ids_col), T.StructType(kept))
+    return source.mapInArrow(lambda batches: _decoded(_encoded(batches, rank_file, ids_col), rank_file, len(others), decoded_col),
+                             T.StructType([*kept, T.StructField(decoded_col, T.StringType())]))
 
 
 def with_decoded_text(docs: DataFrame, rank_file: bytes, ids_col: str = "ids", to: str = "decoded") -> DataFrame:
@@ -142,16 +158,9 @@ def with_decoded_text(docs: DataFrame, rank_file: bytes, ids_col: str = "ids", t
     """
     others = [c for c in docs.columns if c.lower() != to.lower()]
     at = others.index(ids_col)
-
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replay = _replay(rank_file)
-        for batch in batches:
-            texts = [None if not own.is_valid else replay.text_bytes(own.values.to_numpy()).tobytes().decode("utf-8", "replace")
-                     for own in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*others, to])
-
     source = docs.select(*others)
-    return source.mapInArrow(decode, T.StructType([*source.schema, T.StructField(to, T.StringType())]))
+    return source.mapInArrow(lambda batches: _decoded(batches, rank_file, at, to),
+                             T.StructType([*source.schema, T.StructField(to, T.StringType())]))
 
 
 def read_rank_file(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> bytes:
@@ -164,7 +173,7 @@ def token_digests_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256): digests of each document's ids and of the text decoded from them."""
     ranks = read_rank_file()
     docs = spark.read.parquet(f"{table_dir}/documents.parquet").select("doc_id", "text")
-    coded = with_decoded_text(with_token_ids(docs, ranks).select("doc_id", "ids"), ranks)
+    coded = with_token_ids(docs, ranks, decoded_col="decoded")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.language_id import UNKNOWN, fit_language_network, with_language
-from cardlake.llm.merge_replay import read_rank_file, with_decoded_text, with_token_ids
+from cardlake.llm.merge_replay import read_rank_file, with_token_ids
 from cardlake.llm.mixing import mixed, repeated
 from cardlake.llm.near_duplicates import near_duplicates
 from cardlake.llm.toxicity import fit_toxicity, with_toxicity
@@ -61,8 +61,7 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, table_dir: str) -> Dat
 
 def encoded(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Each document's token ids, their number, and the text decoded from them."""
-    ranks = read_rank_file()
-    coded = with_decoded_text(with_token_ids(docs.select("doc_id", "source", "lang", "text"), ranks), ranks)
+    coded = with_token_ids(docs.select("doc_id", "source", "lang", "text"), read_rank_file(), decoded_col="decoded")
     return coded.select("doc_id", "source", "lang", "ids", F.size("ids").alias("n_tokens"), F.col("decoded").alias("text"))
 
 

@@ -35,6 +35,8 @@ def test_merge_replay_matches_tiktoken(spark):
     key = lambda row: str(row)
     assert sorted(((r.doc_id, r.ids, r.decoded) for r in coded.collect()), key=key) == sorted(
         ((i, own.encode_ordinary(t or ""), t or "") for i, t, *_ in rows), key=key)
+    at_once = merge_replay.with_token_ids(docs, ranks, decoded_col="decoded")
+    assert at_once.schema == coded.schema and sorted(map(key, at_once.collect())) == sorted(map(key, coded.collect()))
     assert merge_replay.with_token_ids(docs.limit(0), ranks).collect() == []
     unknown = spark.createDataFrame([([10**6],), (None,)], "ids array<int>")
     assert merge_replay.with_decoded_text(unknown.filter("ids is null"), ranks).first().decoded is None
