@@ -19,6 +19,9 @@ WINDOW = 256
 WIDTHS, FILTERS = (2, 3, 4), 8
 #: Labelled documents per language that the network learns from at most, and windows of each.
 PER_LANGUAGE, WINDOWS = 1500, 4
+#: Equal parts in which a language's documents are drawn. Spark leaves out all but the first rows of a part
+#: before the shuffle as long as these are at most 1000, so that a frequent language fills no task.
+DRAWS = 3
 UNKNOWN = "und"
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -108,14 +111,16 @@ def fit_language_network(docs: DataFrame, lang_col: str = "lang", id_col: str =
 
     Rows without a language or a text are passed over; None if no row is left.
     """
-    rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).cast("string").alias("text"),
-                       F.xxhash64(id_col).alias("_draw")).filter("lang is not null and length(text) > 0")
-    order = Window.partitionBy("lang").orderBy("_draw")
-    picked = rows.select("lang", "_draw", "text").withColumn("_rank", F.row_number().over(order))
-    picked = picked.filter(F.col("_rank") <= PER_LANGUAGE)
-    # Windows from all over the text, cut before they reach the driver.
-    spread = [F.substring("text", (F.length("text") * i / WINDOWS).cast("int") + 1, F.lit(WINDOW)) for i in range(WINDOWS)]
-    sample = picked.select("lang", F.explode(F.array_distinct(F.array(*spread))).alias("part")).toPandas()
+    text = F.col(text_col).cast("string")
+    # Windows from all over the text, cut before anything is shuffled.
+    spread = [F.substring(text, (F.length(text) * i / WINDOWS).cast("int") + 1, F.lit(WINDOW)) for i in range(WINDOWS)]
+    draw = F.xxhash64(id_col)
+    rows = docs.filter(F.col(lang_col).isNotNull() & (F.length(text) > 0)).select(
+        F.col(lang_col).alias("lang"), draw.alias("_draw"), F.pmod(draw, F.lit(DRAWS)).alias("_part"),
+        F.array_distinct(F.array(*spread)).alias("_windows"))
+    order = Window.partitionBy("lang", "_part").orderBy("_draw")
+    picked = rows.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= PER_LANGUAGE // DRAWS)
+    sample = picked.select("lang", F.explode("_windows").alias("part")).toPandas()
     if sample.empty:
         return None
     sample = sample.sort_values(["lang", "part"])
