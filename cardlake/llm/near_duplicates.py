@@ -239,14 +239,14 @@ def _components(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str, w
               .filter("_lo <> _hi"))
     members = saved(bands.join(shared.select("band", "size"), "band"), "band-members")
     # The typical member of a group shares the most bands with the others, so it links to most of them.
-    central = members.groupBy("node").agg(F.sum("size").alias("central"))
-    members = saved(members.join(central, "node"), "band-members")
+    central = saved(members.groupBy("node").agg(F.sum("size").alias("central")), "central-nodes")
     wanted = central.select(F.col("node").alias("id"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     sets = saved(_sets(join_small(texts, wanted, "id", "left_semi"), width), "band-sets")
 
     order = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("central"), "node"))
-    hubs = members.withColumn("_rank", order).filter(F.col("_rank") <= HUBS).select("band", F.col("node").alias("_hub"))
+    hubs = (members.join(central, "node").withColumn("_rank", order).filter(F.col("_rank") <= HUBS)
+            .select("band", F.col("node").alias("_hub")))
     pairs = (members.join(hubs, "band").filter("node <> _hub")
              .select(F.least("node", "_hub").alias("a"), F.greatest("node", "_hub").alias("b")).distinct())
     links = saved(_confirmed(saved(_likely(pairs, nodes, percent), "likely-pairs"), sets, percent), "links")
