@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +20,13 @@ from cardlake.operators import relational as rel
 from cardlake.plans.loading import Warehouse, warehouse_snapshot
 from cardlake.plans.loans import loans_snapshot
 from cardlake.plans.lookups import with_billing_month
+from cardlake.session import saved
 
 LOAN_FEATURES = ["GENDER", "MARRIED", "DEPENDENTS", "EDUCATION", "SELF_EMPLOYED", "CREDIT_HISTORY",
                  "PROPERTY_AREA", "INCOME"]
 MISSING = "(missing)"
+#: Places of the spending features; the totals of types that share one are added.
+TYPE_PLACES = 64
 
 
 def is_held_out(application_id: str = "APPLICATION_ID"):
@@ -54,54 +57,64 @@ def loan_approval_model(loans: DataFrame, seed: int = 7) -> tuple[DataFrame, obj
                           F.when(prob >= 0.5, "Y").otherwise("N").alias("PREDICTED_STATUS")), model)
 
 
-def spend_features(w: Warehouse) -> tuple[DataFrame, list[str]]:
-    """Per customer with transactions: total value per type group, count and active months."""
-    tx = w.transactions.filter(F.col("CUST_SSN").isNotNull())
-    typed = rel.with_group_label(tx.filter(F.col("TRANSACTION_TYPE").isNotNull()), "TRANSACTION_TYPE")
-    # The pivot needs the group labels up front; there is one per type group, so few reach the driver.
-    type_names = sorted(r["_label"] for r in typed.select("_label").distinct().collect())
-    per_type = typed.groupBy("CUST_SSN").pivot("_label", type_names).agg(money.money_sum("TRANSACTION_VALUE"))
-    activity = with_billing_month(tx).groupBy("CUST_SSN").agg(
-        F.count(F.lit(1)).alias("TRANSACTION_COUNT"),
-        F.count_distinct(F.col("YEAR") * 100 + F.col("MONTH")).alias("ACTIVE_MONTHS"))
-    features = activity.join(per_type, "CUST_SSN", "left").na.fill(0.0, subset=type_names)
-    return features.withColumnRenamed("CUST_SSN", "SSN"), type_names
+def spend_features(w: Warehouse) -> DataFrame:
+    """(SSN, SPEND_BY_TYPE, TRANSACTION_COUNT, ACTIVE_MONTHS) of each customer with transactions.
+
+    SPEND_BY_TYPE lists the type groups by name with the customer's total in each.
+    The facts are read once; all else works on one row per customer and type.
+    """
+    tx = with_billing_month(w.transactions.filter(F.col("CUST_SSN").isNotNull()))
+    typed = saved(tx.groupBy(F.col("CUST_SSN").alias("SSN"), "TRANSACTION_TYPE").agg(
+        F.count(F.lit(1)).alias("_n"), money.money_sum_or_zero("TRANSACTION_VALUE").alias("_v"),
+        F.collect_set(F.col("YEAR") * 100 + F.col("MONTH")).alias("_months")), "customer-types")
+    grouped = rel.with_group_label(typed, "TRANSACTION_TYPE").groupBy("SSN", "_label").agg(
+        F.sum("_n").alias("_n"), F.sum("_v").alias("_v"), F.flatten(F.collect_list("_months")).alias("_months"))
+    total = F.struct(F.col("_label").alias("TRANSACTION_TYPE"), F.round("_v", 2).alias("TOTAL_VALUE"))
+    return grouped.groupBy("SSN").agg(
+        F.sort_array(F.collect_list(F.when(F.col("_label").isNotNull(), total))).alias("SPEND_BY_TYPE"),
+        F.sum("_n").alias("TRANSACTION_COUNT"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_months")))).cast("long").alias("ACTIVE_MONTHS"))
 
 
 def customer_spend_segments(w: Warehouse, k: int = 5, seed: int = 11) -> DataFrame:
-    """k-means segments of customers over log-scaled, standardised spending features."""
-    features, type_names = spend_features(w)
-    cols = type_names + ["TRANSACTION_COUNT", "ACTIVE_MONTHS"]
-    logged = features.select("SSN", *cols, *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(f"_l{i}")
-                                             for i, c in enumerate(cols)])
-    assembled = VectorAssembler(inputCols=[f"_l{i}" for i in range(len(cols))], outputCol="_raw").transform(logged)
-    scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True) \
-        .fit(assembled).transform(assembled)
+    """k-means segments of customers over log-scaled, standardised spending features.
+
+    Each type group's total goes to one of TYPE_PLACES places of the feature vector by
+    the hash of its name, so new types change neither the plan nor the columns.
+    """
+    features = saved(spend_features(w), "spend-features")
+
+    def spent(place: Column) -> Column:
+        own = F.filter("SPEND_BY_TYPE", lambda t: F.pmod(F.xxhash64(t["TRANSACTION_TYPE"]), F.lit(TYPE_PLACES)) == place)
+        return F.aggregate(own, F.lit(0.0), lambda total, t: total + t["TOTAL_VALUE"])
+
+    activity = F.array(*(F.col(c).cast("double") for c in ("TRANSACTION_COUNT", "ACTIVE_MONTHS")))
+    raw = F.concat(F.transform(F.sequence(F.lit(0), F.lit(TYPE_PLACES - 1)), spent), activity)
+    logged = features.withColumn("_raw", array_to_vector(F.transform(raw, lambda x: F.log1p(F.greatest(x, F.lit(0.0))))))
+    scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(logged).transform(logged)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="SEGMENT").fit(scaled)
-    out = model.transform(scaled)
-    return out.select("SSN", F.col("SEGMENT").cast("int").alias("SEGMENT"), *cols)
+    return model.transform(scaled).select("SSN", F.col("SEGMENT").cast("int").alias("SEGMENT"), *features.columns[1:])
 
 
 def transaction_anomaly_scores(w: Warehouse, threshold: float = 6.0) -> DataFrame:
-    """Robust z-score of each transaction's value against its card's median and spread.
+    """Robust z-score of each transaction's value against its card's median and quartiles.
 
-    Per card: median and median absolute deviation (approximate, mergeable);
-    score = |value - median| / (1.4826 * MAD), with a floor on the spread of one
-    cent so constant cards do not divide by zero. Scores above ``threshold``
-    are flagged.
+    score = |value - median| / (interquartile range / 1.349), which is the number of
+    standard deviations if a card's values are normal; the spread is one cent at the
+    least, so constant cards do not divide by zero. Scores above ``threshold`` are
+    flagged. The quartiles are approximate and merge from partial ones, and nothing is
+    grouped by card after the join, so Spark may split the join of a very busy card.
     """
     tx = w.transactions.filter(F.col("CUST_CC_NO").isNotNull() & F.col("TRANSACTION_VALUE").isNotNull())
-    medians = tx.groupBy("CUST_CC_NO").agg(F.percentile_approx("TRANSACTION_VALUE", 0.5, 1000).alias("CARD_MEDIAN"),
-                                           F.count(F.lit(1)).alias("CARD_TRANSACTIONS"))
-    with_med = tx.join(medians, "CUST_CC_NO")
-    spread = with_med.groupBy("CUST_CC_NO").agg(
-        F.percentile_approx(F.abs(F.col("TRANSACTION_VALUE") - F.col("CARD_MEDIAN")), 0.5, 1000).alias("CARD_MAD"))
-    scored = with_med.join(spread, "CUST_CC_NO")
-    scale = F.greatest(F.col("CARD_MAD") * 1.4826, F.lit(0.01))
+    quartiles = tx.groupBy("CUST_CC_NO").agg(F.percentile_approx("TRANSACTION_VALUE", [0.25, 0.5, 0.75], 1000).alias("_q"),
+                                             F.count(F.lit(1)).alias("CARD_TRANSACTIONS"))
+    cards = quartiles.select("CUST_CC_NO", F.col("_q")[1].alias("CARD_MEDIAN"), (F.col("_q")[2] - F.col("_q")[0]).alias("CARD_IQR"),
+                             "CARD_TRANSACTIONS")
+    scale = F.greatest(F.col("CARD_IQR") / 1.349, F.lit(0.01))
     score = F.abs(F.col("TRANSACTION_VALUE") - F.col("CARD_MEDIAN")) / scale
-    return scored.select("TRANSACTION_ID", "CUST_CC_NO", "TRANSACTION_VALUE", "CARD_MEDIAN", "CARD_MAD",
-                         "CARD_TRANSACTIONS", score.alias("ANOMALY_SCORE"),
-                         ((score > threshold) & (F.col("CARD_TRANSACTIONS") >= 5)).alias("IS_ANOMALY"))
+    return tx.join(cards, "CUST_CC_NO").select(
+        "TRANSACTION_ID", "CUST_CC_NO", "TRANSACTION_VALUE", "CARD_MEDIAN", "CARD_IQR", "CARD_TRANSACTIONS",
+        score.alias("ANOMALY_SCORE"), ((score > threshold) & (F.col("CARD_TRANSACTIONS") >= 5)).alias("IS_ANOMALY"))
 
 
 def monthly_spend_forecast(w: Warehouse) -> DataFrame:

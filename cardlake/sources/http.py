@@ -48,9 +48,12 @@ def _fetch_batches(fetch: Fetcher) -> Callable[[Iterator[pd.DataFrame]], Iterato
 
 
 def fetch_endpoints(endpoints: DataFrame, fetch: Fetcher = http_get, parallelism: int | None = None) -> DataFrame:
-    """Fetch every distinct URL of ``endpoints``: url, status, body, error, ok (status 200)."""
-    urls = endpoints.select("url").filter(F.col("url").isNotNull()).distinct()
-    if parallelism:
-        urls = urls.repartition(parallelism)
+    """Fetch every distinct URL of ``endpoints``: url, status, body, error, ok (status 200).
+
+    The URLs are dealt to ``parallelism`` tasks, by default as many as the cluster runs at once.
+    """
+    tasks = parallelism or endpoints.sparkSession.sparkContext.defaultParallelism
+    # A stated number of partitions stays: waiting for answers takes long however few bytes the URLs have.
+    urls = endpoints.select("url").filter(F.col("url").isNotNull()).repartition(tasks, "url").distinct()
     fetched = urls.mapInPandas(_fetch_batches(fetch), FETCH_SCHEMA)
     return fetched.withColumn("ok", F.coalesce(F.col("status") == 200, F.lit(False)))

@@ -9,7 +9,7 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from cardlake.plans import approx, customers, graph, loans, models
-from cardlake.plans.loading import warehouse_snapshot
+from cardlake.plans.loading import Warehouse, warehouse_snapshot
 from cardlake.sources.feeds import Feeds
 from cardlake.sources.http import fetch_endpoints
 
@@ -259,6 +259,40 @@ def test_fetch_endpoints_runs_an_injected_fetcher_on_the_executors(spark):
     assert got == [("a", 200, "[a]", True), ("b", 404, None, False)]
 
 
+def test_fetches_are_spread_over_tasks(spark):
+    from pyspark import TaskContext
+
+    endpoints = spark.createDataFrame([(f"u{i}",) for i in range(200)], "url string").coalesce(1)
+    fetched = fetch_endpoints(endpoints, lambda u: (200, str(TaskContext.get().partitionId()), None), parallelism=6)
+    assert len({r["body"] for r in fetched.collect()}) == 6
+
+
+def card_transactions(spark, rows):
+    """A warehouse of made-up transactions from (SSN, card, type, value)."""
+    data = [(i, card, f"2018{1 + i % 12:02d}05", ssn, kind, value) for i, (ssn, card, kind, value) in enumerate(rows)]
+    return Warehouse(None, None, spark.createDataFrame(
+        data, "TRANSACTION_ID long, CUST_CC_NO string, TIME_ID string, CUST_SSN long, TRANSACTION_TYPE string, TRANSACTION_VALUE double"))
+
+
+def test_segments_separate_planted_groups(spark):
+    rows = [(ssn, "c", "Gas.Oil" if ssn < 10 else "bills", 50.0 + ssn) for ssn in range(20) for _ in range(3)]
+    rows += [(3, "c", "GAS.OIL", 1.0), (4, "c", None, 9.0), (None, "c", "bills", 1.0), (5, "c", "Gas.Oil", None)]
+    found = {r["SSN"]: r for r in models.customer_spend_segments(card_transactions(spark, rows), k=2).collect()}
+    assert set(found) == set(range(20))
+    assert {found[i]["SEGMENT"] for i in range(10)} != {found[i]["SEGMENT"] for i in range(10, 20)}
+    assert len({found[i]["SEGMENT"] for i in range(10)}) == len({found[i]["SEGMENT"] for i in range(10, 20)}) == 1
+    assert [tuple(t) for t in found[3]["SPEND_BY_TYPE"]] == [("GAS.OIL", 160.0)]
+    assert (found[3]["TRANSACTION_COUNT"], found[4]["TRANSACTION_COUNT"], found[0]["ACTIVE_MONTHS"]) == (4, 4, 3)
+    assert [tuple(t) for t in found[4]["SPEND_BY_TYPE"]] == [("GAS.OIL", 162.0)]  # a group has one name for all customers
+
+
+def test_planted_outlier_is_the_only_anomaly(spark):
+    rows = [(1, "busy", "Gas", 20.0 + i % 9) for i in range(90)] + [(1, "busy", "Gas", 900.0), (2, "new", "Gas", 5.0), (2, "new", "Gas", 900.0)]
+    scores = models.transaction_anomaly_scores(card_transactions(spark, rows)).collect()
+    assert len(scores) == len(rows)
+    assert [(r["CUST_CC_NO"], r["TRANSACTION_VALUE"]) for r in scores if r["IS_ANOMALY"]] == [("busy", 900.0)]
+
+
 def test_segments_scores_and_forecast_are_well_formed(spark, small_dir):
     w = warehouse_snapshot(spark, small_dir)
     active = {r[0] for r in w.transactions.filter("CUST_SSN IS NOT NULL").select("CUST_SSN").distinct().collect()}
