@@ -11,7 +11,8 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +26,6 @@ from cardlake.session import saved
 LOAN_FEATURES = ["GENDER", "MARRIED", "DEPENDENTS", "EDUCATION", "SELF_EMPLOYED", "CREDIT_HISTORY",
                  "PROPERTY_AREA", "INCOME"]
 MISSING = "(missing)"
-#: Places of the spending features; the totals of types that share one are added.
-TYPE_PLACES = 64
 
 
 def is_held_out(application_id: str = "APPLICATION_ID"):
@@ -79,19 +78,26 @@ def spend_features(w: Warehouse) -> DataFrame:
 def customer_spend_segments(w: Warehouse, k: int = 5, seed: int = 11) -> DataFrame:
     """k-means segments of customers over log-scaled, standardised spending features.
 
-    Each type group's total goes to one of TYPE_PLACES places of the feature vector by
-    the hash of its name, so new types change neither the plan nor the columns.
+    Every type group has a place of its own in the feature vectors, by the order of the
+    names. The vectors are sparse and are not centred, which would fill them; distances
+    between customers are the same either way.
     """
     features = saved(spend_features(w), "spend-features")
-
-    def spent(place: Column) -> Column:
-        own = F.filter("SPEND_BY_TYPE", lambda t: F.pmod(F.xxhash64(t["TRANSACTION_TYPE"]), F.lit(TYPE_PLACES)) == place)
-        return F.aggregate(own, F.lit(0.0), lambda total, t: total + t["TOTAL_VALUE"])
-
-    activity = F.array(*(F.col(c).cast("double") for c in ("TRANSACTION_COUNT", "ACTIVE_MONTHS")))
-    raw = F.concat(F.transform(F.sequence(F.lit(0), F.lit(TYPE_PLACES - 1)), spent), activity)
-    logged = features.withColumn("_raw", array_to_vector(F.transform(raw, lambda x: F.log1p(F.greatest(x, F.lit(0.0))))))
-    scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(logged).transform(logged)
+    spent = features.select("SSN", F.inline("SPEND_BY_TYPE"))
+    types = saved(spent.select("TRANSACTION_TYPE").distinct().withColumn(
+        "_place", F.row_number().over(Window.orderBy("TRANSACTION_TYPE")) - 1), "spend-types")
+    n = types.count()
+    places = rel.join_small(spent, types, "TRANSACTION_TYPE").groupBy("SSN").agg(
+        F.sort_array(F.collect_list(F.struct("_place", "TOTAL_VALUE"))).alias("_places"))
+    activity = F.array(*(F.struct(F.lit(n + i).alias("_place"), F.col(c).cast("double").alias("TOTAL_VALUE"))
+                         for i, c in enumerate(("TRANSACTION_COUNT", "ACTIVE_MONTHS"))))
+    filled = F.concat(F.coalesce("_places", F.array().cast(places.schema["_places"].dataType)), activity)
+    sparse = F.udf(lambda at, values: Vectors.sparse(n + 2, at, values), VectorUDT())
+    logged = features.join(places, "SSN", "left").withColumn("_raw", sparse(
+        F.transform(filled, lambda x: x["_place"]),
+        F.transform(filled, lambda x: F.log1p(F.greatest(x["TOTAL_VALUE"], F.lit(0.0))))))
+    logged = saved(logged.drop("_places"), "spend-vectors")
+    scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=False, withStd=True).fit(logged).transform(logged)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="SEGMENT").fit(scaled)
     return model.transform(scaled).select("SSN", F.col("SEGMENT").cast("int").alias("SEGMENT"), *features.columns[1:])
 

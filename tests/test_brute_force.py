@@ -286,6 +286,18 @@ def test_segments_separate_planted_groups(spark):
     assert [tuple(t) for t in found[4]["SPEND_BY_TYPE"]] == [("GAS.OIL", 162.0)]  # a group has one name for all customers
 
 
+def test_segments_tell_every_two_types_apart(spark):
+    rows = [(ssn, "c", "EDUCATION" if ssn < 10 else "HEALTHCARE", 50.0) for ssn in range(20) for _ in range(3)]
+    rows += [(20, "c", None, 1.0)]
+    # The months follow from the order of the rows; equal ones leave only the type to tell customers apart.
+    w = card_transactions(spark, rows)
+    w = Warehouse(None, None, w.transactions.withColumn("TIME_ID", F.lit("20180105")))
+    found = {r["SSN"]: r["SEGMENT"] for r in models.customer_spend_segments(w, k=3).collect()}
+    assert len(found) == 21
+    first, second = ({found[i] for i in own} for own in (range(10), range(10, 20)))
+    assert len(first) == len(second) == 1 and first != second
+
+
 def test_planted_outlier_is_the_only_anomaly(spark):
     rows = [(1, "busy", "Gas", 20.0 + i % 9) for i in range(90)] + [(1, "busy", "Gas", 900.0), (2, "new", "Gas", 5.0), (2, "new", "Gas", 900.0)]
     scores = models.transaction_anomaly_scores(card_transactions(spark, rows)).collect()
