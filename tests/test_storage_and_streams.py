@@ -173,6 +173,20 @@ def test_upserting_the_same_feed_twice_changes_nothing_and_newer_records_win(spa
     assert conflicts.filter(F.col("SSN") == ssn).count() == 0
 
 
+def test_upsert_stores_the_ssns_of_tied_records(spark, small_dir):
+    feed = Feeds(spark, small_dir).cardholders
+    one = feed.filter(F.col("SSN").isNotNull() & F.col("_corrupt_record").isNull()).limit(1) \
+        .withColumn("LAST_UPDATED", F.lit(dt.datetime(2030, 1, 1)))
+    tied = one.unionByName(one.withColumn("CUST_CITY", F.lit("Newtown")))
+    root = scratch()
+    merged, _ = customers.upsert_customers(spark, root, tied)
+    assert merged.count() == 0
+    stored = TableStore(spark, root).read(customers.CONFLICTS).collect()
+    assert [tuple(r) for r in stored] == [(str(one.first()["SSN"]), 2)]
+    customers.upsert_customers(spark, root, one)
+    assert TableStore(spark, root).read(customers.CONFLICTS).count() == 0
+
+
 def test_loan_refresh_stream_ends_as_one_full_refresh(spark, small_dir):
     responses = Feeds(spark, small_dir).loan_feed.withColumn("_seq", F.monotonically_increasing_id())
     root = scratch()
