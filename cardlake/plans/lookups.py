@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import dates, money, text
 from cardlake.operators import relational as rel
 from cardlake.plans.loading import ACCEPTED_WAREHOUSE_SQL, CENTS_SQL, FOLD_SQL, MONEY_SUM_SQL, Warehouse, warehouse_snapshot
+from cardlake.plans.loans import ACCEPTED_LOANS_SQL, loans_snapshot
 from cardlake.sources.feeds import Feeds
 
 LISTING_COLUMNS = ["TRANSACTION_ID", "TIME_ID", "TRANSACTION_TYPE", "TRANSACTION_VALUE", "CUST_CC_NO", "BRANCH_CODE"]
@@ -235,9 +236,10 @@ def dormant_cards_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return dormant_cards(warehouse_snapshot(spark, feed_dir).transactions)
 
 
-# Example statement of the registered SQL job: transactions per customer state in a period.
+# Example statement of the SQL job: transactions per customer state in a period, beside all approved loans.
 STATE_ACTIVITY_STATEMENT = """
-SELECT c.CUST_STATE, count(*) AS TRANSACTION_COUNT
+SELECT c.CUST_STATE, count(*) AS TRANSACTION_COUNT,
+       (SELECT count(*) FROM loan_applications WHERE APPLICATION_STATUS = 'Y') AS APPROVED_LOANS
 FROM transactions t JOIN customers c ON t.CUST_SSN = c.SSN
 WHERE t.TIME_ID BETWEEN :lo AND :hi
 GROUP BY c.CUST_STATE
@@ -246,7 +248,7 @@ GROUP BY c.CUST_STATE
 
 def sql_query_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return sql_query(warehouse_snapshot(spark, feed_dir), STATE_ACTIVITY_STATEMENT,
-                     {"lo": "20180101", "hi": "20180630"})
+                     {"lo": "20180101", "hi": "20180630"}, loans_snapshot(spark, feed_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -336,8 +338,9 @@ FROM billed b JOIN pick p ON b.CUST_CC_NO = p.CUST_CC_NO AND b.YEAR = p.YEAR AND
 GROUP BY 1
 """
 
-SQL_QUERY_SQL = ACCEPTED_WAREHOUSE_SQL + """
-SELECT c.CUST_STATE, count(*) AS TRANSACTION_COUNT
+SQL_QUERY_SQL = ACCEPTED_WAREHOUSE_SQL + ACCEPTED_LOANS_SQL.replace("WITH latest", ", latest", 1) + """
+SELECT c.CUST_STATE, count(*) AS TRANSACTION_COUNT,
+       (SELECT count(*) FROM loans WHERE APPLICATION_STATUS = 'Y') AS APPROVED_LOANS
 FROM transactions t JOIN customers c ON t.CUST_SSN = c.SSN
 WHERE t.TIME_ID BETWEEN '20180101' AND '20180630'
 GROUP BY c.CUST_STATE
