@@ -83,7 +83,10 @@ def mixed(docs: DataFrame, weights: Sequence[float], most: float = 3, seed: int
 
 
 def repeated(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with each document as often as ``mix`` takes its words, to the nearest whole number."""
+    """``docs`` with each document as often as ``mix`` takes its words, to the nearest whole number.
+
+    Rows that share an id, or have none, share one number; give ``mixed`` and this a column that tells them apart.
+    """
     times = (mix.groupBy("id").agg(F.sum("taken").alias("_taken"), F.sum("size").alias("_size"))
              .select(F.col("id").alias("_id"), F.round(F.try_divide("_taken", F.col("_size"))).cast("int").alias("_times"))
              .filter("_times > 0"))

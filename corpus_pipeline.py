@@ -39,13 +39,18 @@ def with_known_language(spark: SparkSession, docs: DataFrame, table_dir: str) ->
     return found.filter(known).drop("_lang_pred", "_lang_score")
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``: the id, or for documents without one a hash of the text that tells them apart."""
+    nameless = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    return docs.withColumn("_key", F.coalesce("doc_id", nameless))
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """One document of each group of near copies; of rows that share an id, one.
 
     Documents without an id are told apart by their text.
     """
-    nameless = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
-    keyed = docs.withColumn("_key", F.coalesce("doc_id", nameless))
+    keyed = with_key(docs)
     groups = near_duplicates(keyed, id_col="_key").filter("kept")
     kept = saved(groups.groupBy(F.col("id").alias("_key")).agg((F.count(F.lit(1)) > 1).alias("_repeated")), "kept-documents")
     result = join_small(keyed, kept, "_key")
@@ -56,7 +61,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, table_dir: str) ->
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources meet their weights."""
-    return repeated(docs, saved(mixed(docs, WEIGHTS, MOST_REPEATS), "mix")).select(*docs.columns)
+    keyed = with_key(docs)
+    mix = saved(mixed(keyed, WEIGHTS, MOST_REPEATS, id_col="_key"), "mix")
+    return repeated(keyed, mix, id_col="_key").select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cardlake.llm.mixing import mixed, repeated
 from cardlake.llm.sharding import sharded
 
@@ -48,6 +49,14 @@ def test_mix_repeats_documents_and_takes_empty_tables(spark):
     assert mixed(docs.limit(0), (5, 2, 1)).collect() == []
 
 
+def test_documents_without_ids_are_mixed_by_source(spark):
+    docs = spark.createDataFrame([(None, " ".join([f"{s}{i}"] * 10), s) for s in "abc" for i in range(60)], SCHEMA)
+    words = Counter()
+    for r in corpus_pipeline.mixed_by_source(spark, docs, "").collect():
+        words[r.source] += 10
+    assert all(abs(words[s] - 1800 * share / 8) <= 5 for s, share in zip("abc", (5, 2, 1)))
+
+
 def shards_of(spark, texts, n):
     docs = spark.createDataFrame([(i, t, "s") for i, t in texts], SCHEMA).withColumn("shard", F.lit(9))
     out = sharded(docs, n).collect()
