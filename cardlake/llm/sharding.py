@@ -6,7 +6,8 @@ neighbours are and move to the shard that holds most of them and has room for th
 rest, or else towards the larger parts; a shard that is asked for more than its
 quota leaves admits a matching share.
 Copies of one text in one shard move alike, so a group of any size is a few rows
-(one per shard) here. Rounds end when no document wants to move.
+(one per shard) here. Rounds end when no document wants to move, or when moves no
+longer bring groups together.
 
 A last pass makes the counts equal to within one: shards over their quota hand
 on documents without links first, then whole runs of a group, to those below it.
@@ -14,7 +15,7 @@ on documents without links first, then whole runs of a group, to those below it.
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from cardlake.session import saved
 
 #: Rows of a shard that one task numbers, about.
 NUMBERED_ROWS = 100_000
-#: Rounds of moves at most; the last pass evens the shards wherever the moves stop.
-ROUNDS = 12
+#: Rounds in a row without fewer parts of groups that end the moves. Which moves are admitted is drawn, so one says little.
+IDLE_ROUNDS = 3
 
 
 def _by_shard(values: dict[int, float], shards: int, shard: str = "shard") -> Column:
@@ -38,10 +39,16 @@ def _totals(cells: DataFrame, column: str, amount: str) -> dict[int, int]:
 
 def _gathered(cells: DataFrame, shards: int, quota: int) -> DataFrame:
     """Move (group, home, shard, copies) between shards until no group can come closer together."""
-    for turn in range(ROUNDS):
-        load = _totals(cells, "shard", "copies")
-        room = {s: max(0, quota - load.get(s, 0)) for s in range(shards)}
+    fewest, idle = None, 0
+    for turn in count():
         held = cells.groupBy("group", "shard").agg(F.sum("copies").alias("held"))
+        found = held.groupBy("shard").agg(F.sum("held").alias("load"), F.count(F.lit(1)).alias("parts")).collect()
+        parts = sum(r.parts for r in found)
+        fewest, idle = (parts, 0) if fewest is None or parts < fewest else (fewest, idle + 1)
+        if idle == IDLE_ROUNDS:
+            break
+        load = {r.shard: r.load for r in found}
+        room = {s: max(0, quota - load.get(s, 0)) for s in range(shards)}
         missing = F.sum("held").over(Window.partitionBy("group")) - F.col("held")
         free = _by_shard(room, shards)
         best = (held.withColumn("_whole", missing <= free).filter(F.col("_whole") | (free > 0)).groupBy("group")

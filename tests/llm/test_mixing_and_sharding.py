@@ -86,3 +86,14 @@ def test_shards_are_even_and_keep_copies_together(spark):
 def test_shards_of_few_repeated_or_no_rows(spark):
     shards_of(spark, [(1, "a"), (1, "a"), (None, "b"), (2, None)], 7)
     assert sharded(spark.createDataFrame([], SCHEMA), 3).collect() == []
+
+
+def test_moves_go_on_until_groups_are_together(spark):
+    rng, texts = random.Random(5), [f"single {i}" for i in range(400)]
+    while len(texts) < 4000:
+        texts += [f"group {len(texts)}"] * rng.randrange(2, 11)
+    texts, by_text = dict(enumerate(texts)), defaultdict(set)
+    for r in shards_of(spark, texts.items(), 40):
+        by_text[texts[r.id]].add(r.shard)
+    split = sum(len(s) > 1 for s in by_text.values())
+    assert split <= 60
