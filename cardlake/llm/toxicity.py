@@ -184,6 +184,19 @@ class BoostedTrees:
         return np.interp(self.sums(rows), self.tops, self.rates)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic",
+                    text_col: str = "text") -> DataFrame:
+    """``docs`` (id, text) with their label, of about SAMPLE labelled ids drawn by a hash; of all, if there are fewer.
+
+    The ids are drawn before any text is read, so that texts are neither shuffled nor sent beyond the sample.
+    Labels without an id or value are passed over; those of an id that several rows have go to each.
+    """
+    known = labels.select(id_col, label_col).filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
+    steps = 1 << 40
+    drawn = known.filter(F.pmod(F.xxhash64(id_col), F.lit(steps)) < steps * SAMPLE // max(known.count(), 1))
+    return docs.select(id_col, text_col).join(F.broadcast(drawn), id_col)
+
+
 def fit_toxicity(labelled: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
                  text_col: str = "text") -> tuple[list[np.ndarray], BoostedTrees] | None:
     """(lexicon, trees) from a seeded sample of at most SAMPLE labelled rows; None without any.
@@ -233,6 +246,6 @@ def document_toxicity_job(spark: SparkSession, table_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{table_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{table_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
-    model = fit_toxicity(docs.join(labels.filter(~held_out), "doc_id"))
+    model = fit_toxicity(labelled_sample(docs, labels.filter(~held_out)))
     return (with_toxicity(docs, model)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))

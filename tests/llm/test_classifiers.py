@@ -3,8 +3,9 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from cardlake.llm import toxicity
 from cardlake.llm.language_id import document_languages_job, fit_language_network, with_language
-from cardlake.llm.toxicity import BoostedTrees, document_toxicity_job, fit_toxicity, with_toxicity
+from cardlake.llm.toxicity import BoostedTrees, document_toxicity_job, fit_toxicity, labelled_sample, with_toxicity
 
 # Made up for the test: texts without letters, with rare scripts, and very long ones.
 ODD = [(1, None), (2, ""), (3, " \n12 ?!"), (4, "é"), (5, "x" * 300_000), (6, "the and of to " * 20_000), (6, "a"), (None, "b")]
@@ -49,3 +50,13 @@ def test_trees_learn_a_rule_of_two_features():
     trees.calibrate(rows[2500:3000], label[2500:3000])
     assert ((trees.score(rows[3000:]) > 0.5) == label[3000:]).mean() > 0.97
     assert (np.diff(trees.rates) > 0).all()
+
+
+def test_labels_are_drawn_before_texts_are_read(spark, monkeypatch):
+    docs = spark.range(3000).selectExpr("id as doc_id", "concat('text ', id) as text", "id as toxic_")
+    labels = spark.range(1000, 4000).selectExpr("id as doc_id", "if(id % 7 = 0, null, cast(id % 2 as int)) as toxic", "'x' as text")
+    assert labelled_sample(docs, labels).count() == 2000 - len([i for i in range(1000, 3000) if i % 7 == 0])
+    monkeypatch.setattr(toxicity, "SAMPLE", 300)
+    drawn = labelled_sample(docs, labels).collect()
+    assert 120 < len(drawn) < 290 and all(r.toxic == r.doc_id % 2 and r.text == f"text {r.doc_id}" for r in drawn)
+    assert labelled_sample(docs, labels.limit(0)).count() == 0
