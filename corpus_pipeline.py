@@ -14,7 +14,7 @@ from cardlake.llm.language_id import UNKNOWN, fit_language_network, with_languag
 from cardlake.llm.merge_replay import read_rank_file, with_token_ids
 from cardlake.llm.mixing import mixed, repeated
 from cardlake.llm.near_duplicates import near_duplicates
-from cardlake.llm.toxicity import fit_toxicity, with_toxicity
+from cardlake.llm.toxicity import fit_toxicity, labelled_sample, with_toxicity
 from cardlake.operators.relational import join_small
 from cardlake.session import saved
 
@@ -26,9 +26,8 @@ WEIGHTS, MOST_REPEATS = (5, 2, 1), 3
 
 def without_toxic(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents whose toxicity stays below TOXIC; null and empty texts stay."""
-    labels = spark.read.parquet(f"{table_dir}/labels.parquet").select(F.col("doc_id").alias("_labelled"), "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("_labelled"))
-    scored = with_toxicity(docs, fit_toxicity(labelled), score="_toxicity")
+    labels = spark.read.parquet(f"{table_dir}/labels.parquet")
+    scored = with_toxicity(docs, fit_toxicity(labelled_sample(docs, labels)), score="_toxicity")
     return scored.filter(F.col("_toxicity") < TOXIC).drop("_toxicity")
 
 
