@@ -69,7 +69,8 @@ class StagedLoad:
         )
 
 
-def _reason(*checks: tuple[str, Column]) -> Column:
+def first_reason(*checks: tuple[str, Column]) -> Column:
+    """The name of the first check that holds, else null."""
     expr = None
     for name, test in checks:
         expr = F.when(test, F.lit(name)) if expr is None else expr.when(test, F.lit(name))
@@ -89,7 +90,7 @@ def _staged(cleaned: DataFrame, key: str, widths: dict[str, int], stored_keys: D
     if stored_keys is not None:
         flagged = integrity.flag_keys(flagged, key, stored_keys, key, "_stored")
         checks.append(("stored_key", F.col("_stored")))
-    return flagged.select(*columns, _reason(*checks, *more).alias(REASON))
+    return flagged.select(*columns, first_reason(*checks, *more).alias(REASON))
 
 
 def stage_customers(cardholders: DataFrame, stored_keys: DataFrame | None = None) -> DataFrame:

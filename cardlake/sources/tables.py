@@ -8,6 +8,10 @@ and then log its folder; readers take the latest logged version, and every earli
 version stays readable. A folder that a stopped run left without a log entry does
 not count, and the next attempt writes one of its own. Appends add files to the current version's folder
 through Spark's commit protocol. One writer per table is assumed.
+
+A table may be split into parts by a hash of its key. A change to some keys then
+rewrites only the parts that hold them: the new version logs new folders for these
+and keeps those of all others.
 """
 
 from __future__ import annotations
@@ -15,9 +19,10 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +33,10 @@ LOG_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("schema", T.StringType()),
     T.StructField("key", T.StringType()),
+    T.StructField("parts", T.IntegerType()),
+    T.StructField("part", T.IntegerType()),
 ])
+PART = "_part"
 
 
 class TableStore:
@@ -40,7 +48,7 @@ class TableStore:
         # Versions this writer has seen or committed (one writer per table).
         self._known: dict[str, int] = {}
         self._folders: dict[tuple[str, int], str] = {}
-        self._declared: dict[str, tuple[str | None, str | None]] = {}
+        self._declared: dict[str, tuple[str | None, str | None, int | None]] = {}
 
     def _log_path(self, table: str) -> str:
         return f"{self.root}/{table}/_log"
@@ -79,33 +87,77 @@ class TableStore:
         return self._folders[table, version]
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
+        if self.declaration(table)[2]:
+            return self.read_parts(table, version=version)
         return self.spark.read.parquet(self.path(table, version))
 
-    def declaration(self, table: str) -> tuple[str | None, str | None]:
-        """(declared schema as JSON, declared key) of the table's first version."""
+    def part_folders(self, table: str, version: int | None = None) -> dict[int, str]:
+        """The folder of each part of a split table that has rows."""
+        logged = self.log(table).filter(F.col("part").isNotNull())
+        if version is not None:
+            logged = logged.filter(F.col("version") <= version)
+        latest = logged.groupBy("part").agg(F.max_by(F.struct("path"), "version")["path"].alias("path"))
+        return {row["part"]: row["path"] for row in latest.collect() if row["path"]}
+
+    def read_parts(self, table: str, parts: Sequence[int] | None = None, version: int | None = None) -> DataFrame:
+        """A split table, or only the given parts of it."""
+        schema = T.StructType.fromJson(json.loads(self.declaration(table)[0]))
+        folders = [path for part, path in self.part_folders(table, version).items() if parts is None or part in parts]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def declaration(self, table: str) -> tuple[str | None, str | None, int | None]:
+        """(declared schema as JSON, declared key, number of parts) of the table's first version."""
         if table not in self._declared:
-            row = self.log(table).orderBy("version").select("schema", "key").first()
-            self._declared[table] = (None, None) if row is None else (row["schema"], row["key"])
+            row = self.log(table).orderBy("version").select("schema", "key", "parts").first()
+            self._declared[table] = (None, None, None) if row is None else tuple(row)
         return self._declared[table]
 
-    def _commit(self, table: str, version: int, path: str, operation: str, schema: str | None, key: str | None) -> None:
+    def _commit(self, table: str, version: int, path: str, operation: str, part_paths: dict[int, str | None] | None = None) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame(
-            [(version, path, operation, now, schema, key)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._log_path(table))
+        declared = self._declared.get(table, (None, None, None))
+        entries = [(version, path, operation, now, *declared, None)] if part_paths is None else [
+            (version, own, operation, now, *declared, part) for part, own in part_paths.items()]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path(table))
         self._known[table] = version
         self._folders[table, version] = path
 
-    def create(self, table: str, schema: T.StructType, key: str | None = None) -> bool:
-        """Create an empty first version declared with ``schema`` and ``key`` if the table is absent."""
+    def create(self, table: str, schema: T.StructType, key: str | None = None, parts: int | None = None) -> bool:
+        """Create an empty first version declared with ``schema`` and ``key`` if the table is absent.
+
+        With ``parts`` the table is split into so many by its key, and changes through ``write_parts``.
+        """
         if self.exists(table):
             return False
         path = self._new_path(table, 1)
         self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-        self._declared[table] = (schema.json(), key)
-        self._commit(table, 1, path, "create", schema.json(), key)
+        self._declared[table] = (schema.json(), key, parts)
+        self._commit(table, 1, path, "create")
         return True
 
+    def parts_of(self, table: str, rows: DataFrame) -> list[int]:
+        """The parts of a split table in which the keys of ``rows`` belong."""
+        return [row[0] for row in rows.select(self._part(table)).distinct().collect()]
+
+    def _part(self, table: str) -> Column:
+        _, key, parts = self.declaration(table)
+        return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias(PART)
+
+    def write_parts(self, table: str, df: DataFrame, parts: Sequence[int], operation: str = "merge",
+                    order: Sequence[str] = ()) -> int:
+        """Replace the rows of ``parts`` by ``df`` in the table's next version; files are sorted by ``order``.
+
+        ``df`` may only have keys that belong there. All other parts keep their files.
+        """
+        declared = T.StructType.fromJson(json.loads(self.declaration(table)[0]))
+        version = self.current_version(table) + 1
+        path = self._new_path(table, version)
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields]).withColumn(PART, self._part(table))
+        # Rebalancing cuts large parts into several files and gathers small ones in a task.
+        rows.hint("rebalance", PART).sortWithinPartitions(PART, *order).write.partitionBy(PART).mode("errorifexists").parquet(path)
+        filled = {row[0] for row in self.spark.read.schema(f"{PART} int").parquet(path).distinct().collect()}
+        self._commit(table, version, path, operation, {p: f"{path}/{PART}={p}" if p in filled else None for p in parts})
+        return version
+
     def write_version(self, table: str, df: DataFrame, operation: str = "write") -> int:
         """Write ``df`` as the table's next version (never over an existing folder).
 
@@ -114,13 +166,15 @@ class TableStore:
         """
         current = self.current_version(table) or 0
         version = current + 1
-        schema_json, key = self.declaration(table)
+        schema_json, _, parts = self.declaration(table)
+        if parts:
+            raise ValueError(f"table {table!r} is split into parts; change it by write_parts")
         if schema_json:
             declared = T.StructType.fromJson(json.loads(schema_json))
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
         path = self._new_path(table, version)
         df.write.mode("errorifexists").parquet(path)
-        self._commit(table, version, path, operation, schema_json, key)
+        self._commit(table, version, path, operation)
         return version
 
     def append(self, table: str, df: DataFrame) -> None:
