@@ -352,21 +352,21 @@ def etl_transactions_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return cleaning.clean_transactions(Feeds(spark, feed_dir).card_transactions)
 
 
-def _feed_paths(feed_dir: str) -> tuple[str, str, str]:
+def feed_paths(feed_dir: str) -> tuple[str, str, str]:
     base = feed_dir.rstrip("/")
     return (f"{base}/cardholders.parquet", f"{base}/branch_offices.parquet", f"{base}/card_transactions.parquet")
 
 
 def load_card_warehouse_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Load the card feeds of ``feed_dir`` into a new warehouse; loaded and rejected counts."""
-    return load_card_warehouse(spark, *_feed_paths(feed_dir), scratch_path(spark, "warehouse"))
+    return load_card_warehouse(spark, *feed_paths(feed_dir), scratch_path(spark, "warehouse"))
 
 
 def rerun_card_load_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Load the card feeds twice into one warehouse; the counts of the second run."""
     warehouse = scratch_path(spark, "warehouse")
-    load_card_warehouse(spark, *_feed_paths(feed_dir), warehouse)
-    return load_card_warehouse(spark, *_feed_paths(feed_dir), warehouse)
+    load_card_warehouse(spark, *feed_paths(feed_dir), warehouse)
+    return load_card_warehouse(spark, *feed_paths(feed_dir), warehouse)
 
 
 def check_primary_keys_job(spark: SparkSession, feed_dir: str) -> DataFrame:
