@@ -21,6 +21,7 @@ that stopped part-way resumes without duplicating rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,7 +110,13 @@ def stage_transactions(card_transactions: DataFrame, customer_keys: DataFrame, b
                        stored_keys: DataFrame | None = None) -> DataFrame:
     """Cleaned transaction rows with their rejection reason; references are checked
     against ``customer_keys.SSN`` and ``branch_keys.BRANCH_CODE``."""
-    cleaned = cleaning.clean_transactions(card_transactions, extra=[schemas.CORRUPT])
+    return stage_cleaned_transactions(cleaning.clean_transactions(card_transactions, extra=[schemas.CORRUPT]),
+                                      customer_keys, branch_keys, stored_keys)
+
+
+def stage_cleaned_transactions(cleaned: DataFrame, customer_keys: DataFrame, branch_keys: DataFrame,
+                               stored_keys: DataFrame | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    """As ``stage_transactions``, from rows in the stored layout; further columns named by ``extra`` stay."""
     cleaned = integrity.flag_keys(cleaned, "BRANCH_CODE", branch_keys, schemas.BRANCH_KEY, "_branch_ok")
     cleaned = integrity.flag_keys(cleaned, "CUST_SSN", customer_keys, schemas.CUSTOMER_KEY, "_customer_ok")
     more = [
@@ -117,7 +124,7 @@ def stage_transactions(card_transactions: DataFrame, customer_keys: DataFrame, b
         ("unknown_branch", F.col("BRANCH_CODE").isNotNull() & ~F.col("_branch_ok")),
     ]
     return _staged(cleaned, schemas.TRANSACTION_KEY, schemas.TRANSACTION_WIDTHS, stored_keys,
-                   schemas.TRANSACTION_COLUMNS, more)
+                   [*schemas.TRANSACTION_COLUMNS, *extra], more)
 
 
 def _loaded_keys(staged: DataFrame, key: str) -> DataFrame:

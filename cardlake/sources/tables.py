@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("part", T.IntegerType()),
 ])
 PART = "_part"
+#: The operation of a version that leaves the stored rows of its parts in place.
+APPEND = "append"
 
 
 class TableStore:
@@ -91,18 +93,23 @@ class TableStore:
             return self.read_parts(table, version=version)
         return self.spark.read.parquet(self.path(table, version))
 
-    def part_folders(self, table: str, version: int | None = None) -> dict[int, str]:
-        """The folder of each part of a split table that has rows."""
+    def part_folders(self, table: str, version: int | None = None) -> dict[int, list[str]]:
+        """The folders of each part of a split table that has rows: those since its rows were last replaced."""
         logged = self.log(table).filter(F.col("part").isNotNull())
         if version is not None:
             logged = logged.filter(F.col("version") <= version)
-        latest = logged.groupBy("part").agg(F.max_by(F.struct("path"), "version")["path"].alias("path"))
-        return {row["part"]: row["path"] for row in latest.collect() if row["path"]}
+        replaced = F.max(F.when(F.col("operation") != APPEND, F.col("version"))).over(Window.partitionBy("part"))
+        live = (logged.withColumn("_replaced", F.coalesce(replaced, F.lit(0)))
+                .filter((F.col("version") >= F.col("_replaced")) & F.col("path").isNotNull()))
+        folders: dict[int, list[str]] = {}
+        for row in live.select("part", "path").collect():
+            folders.setdefault(row["part"], []).append(row["path"])
+        return folders
 
     def read_parts(self, table: str, parts: Sequence[int] | None = None, version: int | None = None) -> DataFrame:
         """A split table, or only the given parts of it."""
         schema = T.StructType.fromJson(json.loads(self.declaration(table)[0]))
-        folders = [path for part, path in self.part_folders(table, version).items() if parts is None or part in parts]
+        folders = [path for part, own in self.part_folders(table, version).items() if parts is None or part in parts for path in own]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def declaration(self, table: str) -> tuple[str | None, str | None, int | None]:
@@ -144,9 +151,10 @@ class TableStore:
 
     def write_parts(self, table: str, df: DataFrame, parts: Sequence[int], operation: str = "merge",
                     order: Sequence[str] = ()) -> int:
-        """Replace the rows of ``parts`` by ``df`` in the table's next version; files are sorted by ``order``.
+        """Replace the rows of ``parts`` by ``df`` in the table's next version, or add ``df`` if ``operation`` is APPEND.
 
-        ``df`` may only have keys that belong there. All other parts keep their files.
+        Files are sorted by ``order``.
+        ``df`` may only have keys that belong to ``parts``. All other parts keep their files.
         """
         declared = T.StructType.fromJson(json.loads(self.declaration(table)[0]))
         version = self.current_version(table) + 1
