@@ -27,3 +27,16 @@ def test_stages_on_odd_and_empty_tables(spark, small_dir):
     for _, stage in pipeline.STAGES:
         stage(spark, docs, small_dir).collect()
         assert stage(spark, docs.limit(0), small_dir).collect() == []
+
+
+def test_stages_keep_all_columns_and_texts_that_share_an_id(spark, small_dir):
+    names = ["_id", "_times", "_copy", "_repeated", "_key", "_language", "_toxicity", "others", "a.b"]
+    text = "the house stands near the old river and nobody knows who built it or when"
+    rows = [(5, f"{text} {i}", "en", "s", i) for i in (1, 1, 2)] + [(5, "der Hund und die Katze schlafen heute in dem neuen Haus", "de", "s", 3), (4, f"{text} 1", "en", "s", 4)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumns({c: F.concat(F.lit(c), "n_chars") for c in names})
+    for _, stage in pipeline.STAGES[:-1]:
+        left = stage(spark, docs, small_dir)
+        assert left.columns == docs.columns
+        assert all(r[c] == f"{c}{r.n_chars}" for r in left.collect() for c in names)
+    left = pipeline.without_near_copies(spark, docs, small_dir).collect()
+    assert len(left) == 2 and {r.lang for r in left} == {"en", "de"}
