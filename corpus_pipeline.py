@@ -7,6 +7,9 @@ columns again. ``run`` applies the stages to ``documents`` and writes each resul
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +25,32 @@ TOXIC = 0.7
 #: Documents whose language is less likely than this are dropped.
 LEAST_LANGUAGE = 0.5
 WEIGHTS, MOST_REPEATS = (5, 2, 1), 3
+NEEDED = ["doc_id", "text", "source", "lang"]
+
+
+def whole_rows(stage: Callable) -> Callable:
+    """``stage`` with all columns but NEEDED put away in one, so that none is lost or clashes whatever its name."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in NEEDED]
+        apart = F.struct(*(F.col(f"`{c}`") for c in others)) if others else F.lit(None)
+        packed = docs.select(*NEEDED, apart.alias("others"))
+        found = stage(spark, packed, table_dir)
+        return found.select(*(F.col("others")[c].alias(c) if c in others else c for c in docs.columns))
+
+    return run_stage
 
 
+@whole_rows
 def without_toxic(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents whose toxicity stays below TOXIC; null and empty texts stay."""
     labels = spark.read.parquet(f"{table_dir}/labels.parquet")
     scored = with_toxicity(docs, fit_toxicity(labelled_sample(docs, labels)), score="_toxicity")
-    return scored.filter(F.col("_toxicity") < TOXIC).drop("_toxicity")
+    return scored.filter((F.col("_toxicity") < TOXIC) | (F.coalesce(F.length("text"), F.lit(0)) == 0)).drop("_toxicity")
 
 
+@whole_rows
 def with_known_language(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents written in a language that the labelled ones have; null texts and those without letters go."""
     found = with_language(docs, fit_language_network(docs), label="_lang_pred", score="_lang_score")
@@ -39,15 +59,21 @@ def with_known_language(spark: SparkSession, docs: DataFrame, table_dir: str) ->
 
 
 def with_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_key``: the id, or for documents without one a hash of the text that tells them apart."""
-    nameless = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
-    return docs.withColumn("_key", F.coalesce("doc_id", nameless))
+    """``docs`` with ``_key``: the id, or a hash of id and text where there is none or different texts share it."""
+    hashed = F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    texts = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("_low"), F.max(F.xxhash64("text")).alias("_high"))
+    shared = saved(texts.filter("_low <> _high"), "shared-ids")
+    if not shared.isEmpty():
+        docs = join_small(docs, shared.select("doc_id", F.lit(True).alias("_shared")), "doc_id", "left")
+        return docs.withColumn("_key", F.when(F.col("_shared"), hashed).otherwise(F.coalesce("doc_id", hashed))).drop("_shared")
+    return docs.withColumn("_key", F.coalesce("doc_id", hashed))
 
 
+@whole_rows
 def without_near_copies(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """One document of each group of near copies; of rows that share an id, one.
+    """One document of each group of near copies.
 
-    Documents without an id are told apart by their text.
+    Documents that have no id, or share one, are told apart by their text.
     """
     keyed = with_key(docs)
     groups = near_duplicates(keyed, id_col="_key").filter("kept")
@@ -58,6 +84,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, table_dir: str) ->
     return result.select(*docs.columns)
 
 
+@whole_rows
 def mixed_by_source(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources meet their weights."""
     keyed = with_key(docs)
