@@ -4,18 +4,23 @@ Transaction values arrive as doubles. Totals are computed exactly: each value is
 rounded half-up to cents from its shortest decimal form (what a decimal cast
 does). Sums add ordinary values as whole cents in a ``long``, which stays in
 primitive (hash-aggregatable, code-generated) arithmetic, and the rare values of a
-billion or more as decimals beside them, so that no value overflows or is left out.
+billion or more as decimals beside them. Values too large for that are added as doubles, so
+that every finite value counts.
 Only a final total is turned back into a double amount, by one division by 100.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Values from here on are summed as decimals; below, a long holds the cents of 90 million rows at the least.
 _LARGE = 1e9
 _CENTS = "decimal(38,0)"
+# From here on cents no longer matter to a double, and decimals of many such values would overflow.
+_HUGE = 1e25
 
 
 def _col(c: Column | str) -> Column:
@@ -40,14 +45,30 @@ def amount(cent_total: Column | str) -> Column:
     return _col(cent_total) / F.lit(100.0)
 
 
+def partial_sums(value: Column | str) -> list[Column]:
+    """Two sums that ``summed`` adds up over further groups: ``_cents``, exact, and ``_huge``, of values from _HUGE on."""
+    size = F.abs(_col(value))
+    return [cent_sum(F.when(size < _HUGE, _col(value))).alias("_cents"),
+            F.sum(F.when((size >= _HUGE) & (size < float("inf")), _col(value))).alias("_huge")]
+
+
+def _together(cent_total: Column, huge: Column) -> Column:
+    return F.coalesce(amount(cent_total) + huge, amount(cent_total), huge)
+
+
+def summed(add: Callable[[str], Column] = F.sum) -> Column:
+    """The amount of ``partial_sums``, each added up by ``add``; null if no value is present."""
+    return _together(add("_cents"), add("_huge"))
+
+
 def money_sum(value: Column | str) -> Column:
-    """Exact sum of the non-null values at cent precision, as double; null if all are null."""
-    return amount(cent_sum(value))
+    """Sum of all finite values as double, exact at cent precision below _HUGE; null if there are none."""
+    return _together(*partial_sums(value))
 
 
 def money_sum_or_zero(value: Column | str) -> Column:
     """As ``money_sum`` but 0 when no value is present."""
-    return amount(F.coalesce(cent_sum(value), F.lit(0)))
+    return F.coalesce(money_sum(value), F.lit(0.0))
 
 
 def dollars(value: Column | str) -> Column:

@@ -30,11 +30,11 @@ def branch_closure_impact(w: Warehouse, closures: DataFrame) -> DataFrame:
     closed = rel.join_small(w.branches.select("BRANCH_CODE"), named, "BRANCH_CODE", "left_semi")
     moved = with_billing_month(rel.join_small(w.transactions, closed, "BRANCH_CODE", "left_semi"))
     per_customer = moved.groupBy("BRANCH_CODE", "YEAR", "MONTH", "CUST_SSN").agg(
-        F.count(F.lit(1)).alias("_n"), money.cent_sum("TRANSACTION_VALUE").alias("_cents"))
+        F.count(F.lit(1)).alias("_n"), *money.partial_sums("TRANSACTION_VALUE"))
     branch, year, month = (F.col(c) for c in ("BRANCH_CODE", "YEAR", "MONTH"))
     totals = per_customer.groupingSets([[branch, year, month], [branch]], branch, year, month).agg(
         F.grouping_id().alias("_level"), F.sum("_n").alias("TRANSACTION_COUNT"),
-        F.count_distinct("CUST_SSN").alias("CUSTOMER_COUNT"), money.amount(F.sum("_cents")).alias("TOTAL_VALUE"))
+        F.count_distinct("CUST_SSN").alias("CUSTOMER_COUNT"), money.summed().alias("TOTAL_VALUE"))
     shown = totals.filter((F.col("_level") > 0) | F.col("YEAR").isNotNull())
     return closed.join(shown, "BRANCH_CODE", "left").select(
         "BRANCH_CODE", "YEAR", "MONTH", F.coalesce("TRANSACTION_COUNT", F.lit(0)).alias("TRANSACTION_COUNT"),
@@ -68,11 +68,11 @@ def customer_retention(transactions: DataFrame) -> DataFrame:
     """Customers by the month of their first transaction: how many are active in each later month, and their spending."""
     billed = with_billing_month(transactions.filter(F.col("CUST_SSN").isNotNull())).filter(F.col("YEAR").isNotNull())
     active = billed.groupBy("CUST_SSN", (F.col("YEAR") * 12 + F.col("MONTH") - 1).alias("_month")).agg(
-        money.cent_sum("TRANSACTION_VALUE").alias("_cents"))
+        *money.partial_sums("TRANSACTION_VALUE"))
     # A customer has one row per month here, so the window is bounded by the calendar.
     placed = active.withColumn("_first", F.min("_month").over(Window.partitionBy("CUST_SSN")))
     cohorts = placed.groupBy("_first", (F.col("_month") - F.col("_first")).alias("MONTHS_SINCE")).agg(
-        F.count(F.lit(1)).alias("ACTIVE_CUSTOMERS"), money.amount(F.sum("_cents")).alias("TOTAL_VALUE"))
+        F.count(F.lit(1)).alias("ACTIVE_CUSTOMERS"), money.summed().alias("TOTAL_VALUE"))
     # Everybody is active in the month that starts their cohort.
     size = F.max("ACTIVE_CUSTOMERS").over(Window.partitionBy("_first"))
     return cohorts.withColumn("COHORT_SIZE", size).select(

@@ -77,6 +77,16 @@ def test_money_rounds_half_up_from_the_shortest_decimal_text(spark):
     assert empty.agg(money.money_sum_or_zero("v")).first()[0] == 0.0
 
 
+def test_money_sums_every_finite_value(spark):
+    rows = [("a", 1e35), ("a", 1e37), ("b", 1e300), ("b", 0.1), ("c", -1e26), ("c", 1e26), ("c", 0.1), ("c", 0.2), ("d", 1e24), ("d", 1e24),
+            ("e", float("nan")), ("e", float("inf")), ("e", None), ("f", None), ("f", float("nan")), ("f", 2.5)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    expected = {"a": 1e35 + 1e37, "b": 1e300, "c": 0.3, "d": 2e24, "e": None, "f": 2.5}
+    assert dict(map(tuple, df.groupBy("k").agg(money.money_sum("v")).collect())) == expected
+    twice = df.groupBy("k", F.col("v") > 1).agg(*money.partial_sums("v")).groupBy("k").agg(money.summed())
+    assert dict(map(tuple, twice.collect())) == expected
+
+
 def test_blind_equality_ignores_case_and_accents_but_not_spaces(spark):
     df = spark.createDataFrame([("Healthcare",), ("HEALTHCARE",), ("healthcäre",), (" Healthcare ",), (None,)],
                                "t string")
