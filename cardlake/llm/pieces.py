@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 _UNEVEN = re.compile(r"^ | (?:\s|$)|[^\S ] ")
+_RARE_SPACE = re.compile(r"[^\S \n]")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 #: Distinct pieces remembered by a worker before it starts anew.
 REMEMBERED = 600_000
@@ -23,8 +24,11 @@ SLICE = 16_000_000
 
 def cut(text: str) -> list[str]:
     """The pieces of a text; all but the first without the space that begins them."""
-    if not _UNEVEN.search(text):
-        return text.split(" ")
+    parts = text.split(" ")
+    # Two spaces in a row, or one at an end, leave an empty part.
+    even = text == "" or not ("" in parts or " \n" in text or "\n " in text)
+    if even and not (_RARE_SPACE.search(text) and _UNEVEN.search(text)):
+        return parts
     first, *others = _CUT.split(text)
     return [first, *(x[1:] for x in others)]
 

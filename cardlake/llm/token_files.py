@@ -13,7 +13,6 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardlake.llm.pieces import PieceEncoder
 from cardlake.llm.range_coder import LANES, FrequencyTable
+from cardlake.llm.word_ids import WordEncoder
 from cardlake.session import scratch_path
 
 BLOCK_TOKENS = 1 << 18
@@ -31,12 +30,8 @@ _BLOCK = ("part int, place long, ids array<{kind}>, sizes array<int>, words bina
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> PieceEncoder:
-    own = Tokenizer.from_str(tokenizer)
-    own.encode_special_tokens = True  # their strings in a text are ordinary text
-    kind = _id_type(own.get_vocab_size())
-    return PieceEncoder(lambda pieces: (np.array(x.ids, kind).tobytes() for x in chain.from_iterable(
-        own.encode_batch_fast(pieces[i:i + 5000], add_special_tokens=False) for i in range(0, len(pieces), 5000))))
+def _encoder(tokenizer: str) -> WordEncoder:
+    return WordEncoder(tokenizer, _id_type(Tokenizer.from_str(tokenizer).get_vocab_size()))
 
 
 def _id_type(vocabulary: int) -> str:
@@ -50,7 +45,7 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_col:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = [x + end for x in _encoder(tokenizer).texts(batch.column(1).to_pylist())]
+            tokens = [_encoder(tokenizer).ids(x) + end for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], ["id", "tokens"])
 
     return source.mapInArrow(encode, f"id {source.schema['id'].dataType.simpleString()}, tokens binary")

@@ -15,7 +15,8 @@ from cardlake.llm.range_coder import FrequencyTable
 
 # Made up for the test: white space, scripts and bytes that tokenizers split in unusual ways.
 ODD = ["", None, " ", "  a", "a  b \n c ", "a" * 9, "don't we'll \x1c y", "日本語 １２３", "\0\0 \0", "é é", "🙂🙂 🙂",
-       "\x85 a", "a  b", "<|endoftext|> x", "long words " * 20_000]
+       "\x85 a", "a  b", "<|endoftext|> x", "long words " * 20_000,
+       "Été9.\nNext, (it's) 12;\n\nb \n c\t ǀµß"]
 SCHEMA = "doc_id long, text string, ids string, decoded string, part string"
 
 
