@@ -44,8 +44,9 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_col:
     end = np.array([end_id], _id_type(Tokenizer.from_str(tokenizer).get_vocab_size())).tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer)
         for batch in batches:
-            tokens = [_encoder(tokenizer).ids(x) + end for x in batch.column(1).to_pylist()]
+            tokens = [encoder.ids(x) + end for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], ["id", "tokens"])
 
     return source.mapInArrow(encode, f"id {source.schema['id'].dataType.simpleString()}, tokens binary")

@@ -1,8 +1,8 @@
 """Token ids of whole texts from a byte-level BPE tokenizer that sees each distinct word once.
 
-Texts are cut into pieces at single spaces and pieces into words, as the tokenizer
-cuts them itself; both are remembered with their ids. Only pieces of Latin letters,
-digits and common signs are cut here; the tokenizer takes all others whole.
+A text of Latin letters, digits, ASCII signs and white space is cut into words here,
+as the tokenizer would cut it. Of any other text, only the pieces between single
+spaces that hold other characters go to the tokenizer whole.
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ from collections.abc import Callable
 import numpy as np
 from tokenizers import Tokenizer
 
-from cardlake.llm.pieces import REMEMBERED, cut
+from cardlake.llm.pieces import cut
 
+#: Distinct words remembered by a worker before it starts anew.
+REMEMBERED = 1_000_000
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-_SIGNS = r"!-&(-/:-@\[-`{-~"  # no apostrophe: some endings that follow one are words
-_PLAIN = re.compile(rf" ?[0-9{_LETTERS}{_SIGNS}]+(?:\n[0-9{_LETTERS}{_SIGNS}]+)*")
-_WORDS = re.compile(rf" ?[{_LETTERS}]+| ?[0-9]+| ?[{_SIGNS}]+|\n")
+_PLAIN = re.compile(rf"[ -~\n{_LETTERS}]*")
+_WORDS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[^ \n0-9{_LETTERS}]+|[ \n]+(?![^ \n])|[ \n]+")
 
 
 def _byte_letters() -> dict[int, str]:
-    """What the vocabulary writes for each character of plain pieces: one visible letter a byte."""
+    """What the vocabulary writes for each character of plain texts: one visible letter a byte."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = sorted(set(range(256)).difference(visible))
     letters = dict(zip(visible + hidden, map(chr, visible + list(range(256, 256 + len(hidden))))))
@@ -62,11 +63,10 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
         self.codes = [x.tobytes() for x in np.arange(self.tokenizer.get_vocab_size(), dtype=kind)]
-        self.plain = _PLAIN.fullmatch if _cuts_like_here(tokenizer) else lambda piece: None
+        self.plain = _PLAIN.fullmatch if _cuts_like_here(tokenizer) else lambda text: None
         self.letters = _byte_letters()
         self.words = Remembered(self._word)
-        self.first = Remembered(self._piece)
-        self.later = Remembered(lambda piece: self._piece(" " + piece))
+        self.pieces = Remembered(self._piece)
 
     def _word(self, word: str) -> bytes:
         return b"".join([self.codes[x.id] for x in self.model.tokenize(word.translate(self.letters))])
@@ -78,5 +78,8 @@ class WordEncoder:
 
     def ids(self, text: str | None) -> bytes:
         """The ids of the whole text; none for null or an empty text."""
-        first, *later = cut(text or "")
-        return self.first[first] + b"".join(map(self.later.__getitem__, later))
+        text = text or ""
+        if self.plain(text):
+            return self._piece(text)
+        first, *later = cut(text)
+        return self.pieces[first] + b"".join([self.pieces[" " + x] for x in later])
