@@ -161,7 +161,7 @@ def accepted_warehouse(feeds: Feeds) -> Warehouse:
     return stage_card_load(feeds.cardholders, feeds.branch_offices, feeds.card_transactions).accepted()
 
 
-_SNAPSHOTS: dict[tuple[str, str], str] = {}
+_SNAPSHOTS: dict[tuple, str] = {}
 
 
 def write_accepted_warehouse(feeds: Feeds, root: str) -> Warehouse:
@@ -184,18 +184,19 @@ def write_accepted_warehouse(feeds: Feeds, root: str) -> Warehouse:
 
 
 def warehouse_snapshot(spark: SparkSession, feed_dir: str) -> Warehouse:
-    """The accepted warehouse of ``feed_dir``, loaded once per application.
+    """The accepted warehouse of ``feed_dir``, loaded once per application and state of its files.
 
     Reports read a loaded warehouse rather than re-deciding the load for every
     query: the first call writes the accepted tables under the checkpoint root
     (which also cuts their lineage), later calls in the same application read
-    them. The feed folder is treated as an immutable snapshot.
+    them. If files were added, replaced or removed since, the feeds are loaded anew.
     """
-    key = (spark.sparkContext.applicationId, feed_dir.rstrip("/"))
+    feeds = Feeds(spark, feed_dir)
+    key = (spark.sparkContext.applicationId, feed_dir.rstrip("/"), feeds.state("cardholders", "branch_offices", "card_transactions"))
     root = _SNAPSHOTS.get(key)
     if root is None:
         root = scratch_path(spark, "accepted-warehouse")
-        write_accepted_warehouse(Feeds(spark, feed_dir), root)
+        write_accepted_warehouse(feeds, root)
         _SNAPSHOTS[key] = root
     return Warehouse(*(spark.read.parquet(f"{root}/{t}") for t in (CUSTOMERS, BRANCHES, TRANSACTIONS)))
 

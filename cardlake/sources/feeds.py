@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEED_NAMES = (
     "cardholders", "branch_offices", "card_transactions", "loan_feed",
@@ -32,6 +33,12 @@ class Feeds:
     def table(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.feed_dir, name)
 
+    def state(self, *names: str) -> tuple[int, int]:
+        """Number of files of the named tables and a hash of their names, sizes and times; contents are not read."""
+        paths = [f"{self.feed_dir.rstrip('/')}/{name}.parquet" for name in names]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
     @property
     def cardholders(self) -> DataFrame:
         return self.table("cardholders")

@@ -31,6 +31,19 @@ def test_loan_elements_with_mistyped_text_fields_are_corrupt(spark):
     assert [r.CORRUPT_RECORD is not None for r in found] == [False, True, True, True, False]
 
 
+def test_reports_see_feed_files_that_arrive_later(spark, small_dir, tmp_path):
+    for name in ("cardholders", "branch_offices"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    tx = spark.read.parquet(f"{small_dir}/card_transactions.parquet")
+    early = F.coalesce(F.col("TRANSACTION_ID") % 2 == 0, F.lit(True))
+    tx.filter(early).write.parquet(f"{tmp_path}/card_transactions.parquet")
+    first = warehouse_snapshot(spark, str(tmp_path)).transactions
+    assert warehouse_snapshot(spark, str(tmp_path)).transactions.inputFiles() == first.inputFiles()
+    tx.filter(~early).write.mode("append").parquet(f"{tmp_path}/card_transactions.parquet")
+    whole = warehouse_snapshot(spark, small_dir).transactions.count()
+    assert first.count() < whole == warehouse_snapshot(spark, str(tmp_path)).transactions.count()
+
+
 def test_a_long_chain_of_customers_is_one_group(spark):
     rows = [(f"{100000000 + i}", "phone", str(j)) for i in range(1200) for j in (i, i + 1)]
     labels = graph.connected_labels(spark.createDataFrame(rows, "SSN string, KIND string, VALUE string"))
