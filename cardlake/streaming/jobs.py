@@ -6,6 +6,7 @@
 * ``stream_monthly_bills`` / ``stream_type_counts`` / ``stream_branch_hourly_volume``:
   the same choice of rows, of which each micro-batch appends what it adds to every
   group; readers sum these (late rows count in their own month; none is closed early).
+* ``stream_card_bursts``: the same choice of rows, joined to runs of quick use of one card.
 * ``stream_late_arrivals``: a native streaming aggregation of arrival delays.
 * ``stream_customer_upserts``: apply change requests batch by batch.
 * ``stream_loan_feed_refresh``: keep the latest response per URL and reload the
@@ -20,7 +21,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -170,6 +171,57 @@ def stream_branch_hourly_volume(spark: SparkSession, stream: DataFrame, out_root
         "BRANCH_CODE", "WINDOW_START", "TRANSACTION_COUNT", money.amount("_cents").alias("TOTAL_VALUE"))
 
 
+_PART_SCHEMA = T.StructType([
+    T.StructField("CUST_CC_NO", T.StringType()), T.StructField("_part", T.LongType()),
+    T.StructField("FIRST_AT", T.TimestampType()), T.StructField("LAST_AT", T.TimestampType()),
+    T.StructField("TRANSACTION_COUNT", T.LongType()), T.StructField("_cents", T.DecimalType(38, 0)),
+    T.StructField("_huge", T.DoubleType()),
+])
+BURST_GAP = _dt.timedelta(minutes=30)
+
+
+def burst_parts(arrivals: DataFrame, gap: _dt.timedelta = BURST_GAP) -> DataFrame:
+    """Each card's transactions within every stretch of ``gap`` on the clock, in the columns of _PART_SCHEMA.
+
+    Two of them are never more than ``gap`` apart, so a part belongs to one burst whatever else arrives. However
+    many transactions a card has, it sends one row a stretch through a shuffle.
+    """
+    at = F.unix_micros("RECEIVED_AT")
+    start = at - F.pmod(at, F.lit(max(1, gap // _dt.timedelta(microseconds=1))))
+    return arrivals.filter(F.col("CUST_CC_NO").isNotNull()).groupBy("CUST_CC_NO", start.alias("_part")).agg(
+        F.min("RECEIVED_AT").alias("FIRST_AT"), F.max("RECEIVED_AT").alias("LAST_AT"), F.count(F.lit(1)).alias("TRANSACTION_COUNT"),
+        *money.partial_sums("TRANSACTION_VALUE"))
+
+
+def card_bursts(parts: DataFrame, gap: _dt.timedelta = BURST_GAP, min_count: int = 4) -> DataFrame:
+    """Runs of at least ``min_count`` transactions of one card, each received at most ``gap`` after the one before.
+
+    ``parts`` are those of ``burst_parts``; several may cover the same stretch. TOTAL_VALUE is null if no
+    transaction of the burst has a value.
+    """
+    added = [F.min("FIRST_AT").alias("FIRST_AT"), F.max("LAST_AT").alias("LAST_AT"), F.sum("TRANSACTION_COUNT").alias("TRANSACTION_COUNT")]
+    whole = parts.groupBy("CUST_CC_NO", "_part").agg(*added, F.sum("_cents").alias("_cents"), F.sum("_huge").alias("_huge"))
+    card = Window.partitionBy("CUST_CC_NO").orderBy("_part")
+    pause = F.unix_micros("FIRST_AT") - F.unix_micros(F.lag("LAST_AT").over(card))
+    bursts = (whole.withColumn("_new", (pause > gap // _dt.timedelta(microseconds=1)).cast("int"))
+              .withColumn("_burst", F.coalesce(F.sum("_new").over(card), F.lit(0))))
+    return bursts.groupBy("CUST_CC_NO", "_burst").agg(*added, money.summed().alias("TOTAL_VALUE")).filter(
+        F.col("TRANSACTION_COUNT") >= min_count).drop("_burst")
+
+
+def stream_card_bursts(spark: SparkSession, stream: DataFrame, out_root: str, checkpoint: str, order: Sequence[str] = ("RECEIVED_AT",),
+                       gap: _dt.timedelta = BURST_GAP, min_count: int = 4) -> DataFrame:
+    """Cards used ``min_count`` times or more in quick succession, from the first arrival of each transaction id.
+
+    Each micro-batch appends its parts of bursts; readers join them, so late rows extend or connect
+    bursts and the result does not depend on the batches. Keep ``gap`` the same when resuming from a checkpoint.
+    """
+    parts = BatchTable(spark, f"{out_root}/burst_parts")
+    _run_over_kept(spark, classify_arrivals(stream, None, None), out_root, checkpoint, order, _ARRIVED,
+                   lambda kept, batch_id: parts.write_batch(burst_parts(kept, gap), batch_id))
+    return card_bursts(parts.read_batches(_PART_SCHEMA), gap, min_count)
+
+
 LATE_SCHEMA = T.StructType([
     T.StructField("YEAR", T.IntegerType()), T.StructField("MONTH", T.IntegerType()),
     T.StructField("ROW_COUNT", T.LongType()), T.StructField("LATE_COUNT", T.LongType()),
