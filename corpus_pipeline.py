@@ -35,7 +35,7 @@ def whole_rows(stage: Callable) -> Callable:
     def run_stage(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
         others = [c for c in docs.columns if c not in NEEDED]
         apart = F.struct(*(F.col(f"`{c}`") for c in others)) if others else F.lit(None)
-        packed = docs.select(*NEEDED, apart.alias("others"))
+        packed = docs.select(*(c for c in NEEDED if c in docs.columns), apart.alias("others"))
         found = stage(spark, packed, table_dir)
         return found.select(*(F.col("others")[c].alias(c) if c in others else c for c in docs.columns))
 
