@@ -10,8 +10,9 @@ with microseconds.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,28 +66,36 @@ def read_json_array_elements(spark: SparkSession, paths: str | list[str], schema
                          F.when(F.col("_not_array"), F.col("_e")).otherwise(F.col(f"_r.{CORRUPT}")).alias(CORRUPT))
 
 
-def write_json_lines(df: DataFrame, path: str, files: int) -> None:
-    """Write one JSON object per line, split over ``files`` files."""
-    (df.repartition(files).write.mode("errorifexists")
-       .option("timestampFormat", TIMESTAMP_FORMAT).option("ignoreNullFields", "true").json(path))
+def _rows_a_file(df: DataFrame, files: int) -> int:
+    return max(1, ceil(df.count() / files))
+
 
+def write_json_lines(df: DataFrame, path: str, files: int) -> None:
+    """Write one JSON object per line, split over about ``files`` compressed files, at most one more per partition.
 
-def _array_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stream one partition's JSON objects as the lines of one array, without holding it."""
-    yield pd.DataFrame({"value": ["["]})
-    first = True
-    for batch in batches:
-        if batch.empty:
-            continue
-        objects = batch["_obj"].tolist()
-        lines = [obj if first and i == 0 else "," + obj for i, obj in enumerate(objects)]
-        first = False
-        yield pd.DataFrame({"value": lines})
-    yield pd.DataFrame({"value": ["]"]})
+    Each task cuts its own rows into files, so none move between tasks.
+    """
+    (df.write.mode("errorifexists").option("maxRecordsPerFile", _rows_a_file(df, files)).option("compression", "gzip")
+       .option("timestampFormat", TIMESTAMP_FORMAT).option("ignoreNullFields", "true").json(path))
 
 
 def write_json_arrays(df: DataFrame, path: str, files: int) -> None:
-    """Write the rows as multi-line JSON arrays of objects, one array per file."""
-    objects = df.select(F.to_json(F.struct(*df.columns), {"timestampFormat": TIMESTAMP_FORMAT}).alias("_obj"))
-    lines = objects.repartition(files).mapInPandas(_array_lines, "value string")
-    lines.write.mode("errorifexists").text(path)
+    """As ``write_json_lines``, but each file is one array of objects over several lines."""
+    rows = _rows_a_file(df, files)
+
+    def array_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One object is held back, as the last one closes its array.
+        held, count = None, 0
+        for batch in batches:
+            lines = []
+            for item in batch.column(0).to_pylist():
+                if held is not None:
+                    lines.append(held + "]" if count % rows == 0 else held)
+                held = ("[" if count % rows == 0 else ",") + item
+                count += 1
+            yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], ["value"])
+        yield pa.RecordBatch.from_arrays([pa.array(["[]" if held is None else held + "]"])], ["value"])
+
+    objects = df.select(F.to_json(F.struct(*df.columns), {"timestampFormat": TIMESTAMP_FORMAT}))
+    (objects.mapInArrow(array_lines, "value string").write.mode("errorifexists")
+     .option("maxRecordsPerFile", rows).option("compression", "gzip").text(path))

@@ -109,6 +109,18 @@ def test_json_round_trip_keeps_nulls_and_microseconds(spark):
         assert sorted_rows(back) == want
 
 
+@pytest.mark.parametrize("n", [0, 1, 6, 7])
+def test_json_files_are_cut_without_moving_rows(spark, n):
+    df = spark.range(0, n, 1, 1).select("id", F.concat(F.lit("Gas "), "id").alias("t"))
+    root = scratch()
+    for write, name in ((write_json_arrays, "a"), (write_json_lines, "l")):
+        write(df, f"{root}/{name}", 3)
+        back = read_json_feed(spark, f"{root}/{name}", df.schema, name == "a")
+        assert sorted_rows(back) == [(i, f"Gas {i}", None) for i in range(n)]
+        files = [f for f in os.listdir(f"{root}/{name}") if f.startswith("part-")]
+        assert len(files) == min(max(n, 1), 3) and all(f.endswith(".gz") for f in files)
+
+
 def land(spark, df, landing, order, parts):
     staged = landing + "-staged"
     df.repartitionByRange(parts, order, "_seq").sortWithinPartitions(order, "_seq").write.parquet(staged)
