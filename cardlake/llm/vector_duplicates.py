@@ -24,13 +24,15 @@ from pyspark.sql import types as T
 
 from cardlake.llm.vectors import is_valid, matrix, tiles, units
 from cardlake.operators.components import connected_components
-from cardlake.session import saved
+from cardlake.session import rows_per_batch, saved
 
 TILE = 2048
+#: Tasks that the tiles of one cell are dealt to, at most, and pairs of tiles that a task holds at a time.
+SPREAD, PAIRS_AT_ONCE = 16, 8
 #: Vectors that the principal axes are taken from; the axes decide speed, not results.
 AXES_SAMPLE = 20_000
 #: Coordinates added at a time, and rows of a tile compared at a time.
-STEPS, BLOCK = (8, 16, 40), 512
+STEPS, BLOCK = (16,), 512
 SLACK = 1e-9
 
 
@@ -46,25 +48,31 @@ def principal_axes(nodes: DataFrame) -> dict[int, np.ndarray]:
 
 
 def linked_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs (into ``left``, into ``right``) of unit rows whose cosine is at least ``least``."""
-    turned = left @ axes, right @ axes
+    """Index pairs (into ``left``, into ``right``) of unit rows whose cosine is at least ``least``.
+
+    Sums in single precision, with room for their error, leave few pairs to confirm in double precision.
+    """
+    turned = [(x @ axes).astype(np.float32) for x in (left, right)]
     dims = left.shape[1]
+    reach = np.float32(least - SLACK - (dims + 8) * np.finfo(np.float32).eps)
     cuts = [0, *(c for c in np.cumsum(STEPS) if c < dims), dims]
     rest = [[np.sqrt(np.einsum("ij,ij->i", x[:, c:], x[:, c:])) for c in cuts[1:]] for x in turned]
     found = [], []
     for start in range(0, len(left), BLOCK):
         rows = np.arange(start, min(start + BLOCK, len(left)))
         columns = np.arange(len(right))
-        total = np.zeros((len(rows), len(columns)))
+        total = np.zeros((len(rows), len(columns)), np.float32)
         for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
             total += turned[0][rows, a:b] @ turned[1][columns, a:b].T
-            alive = total + rest[0][k][rows][:, None] * rest[1][k][columns] >= least - SLACK
+            if b == dims:
+                break
+            alive = total + rest[0][k][rows][:, None] * rest[1][k][columns] >= reach
             keep = alive.any(axis=1), alive.any(axis=0)
             rows, columns = rows[keep[0]], columns[keep[1]]
             total = total[keep[0]][:, keep[1]]
             if not len(rows):
                 break
-        i, j = np.nonzero(total >= least - SLACK)
+        i, j = np.nonzero(total >= reach)
         i, j = rows[i], columns[j]
         for part in np.array_split(np.arange(len(i)), 1 + len(i) // 100_000):
             close = np.einsum("ij,ij->i", left[i[part]], right[j[part]]) >= least
@@ -100,7 +108,9 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.95, id_col: str = "
                   .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
                   .select(F.monotonically_increasing_id().alias("key"), "first", "copies", "vector",
                           F.size("vector").alias("dims")), "vector-nodes")
-    linked = saved(_linked(nodes, least), "vector-links")
+    linked = _linked(nodes, least)
+    with rows_per_batch(rows.sparkSession, PAIRS_AT_ONCE):
+        linked = saved(linked, "vector-links")
     links = linked.groupBy("key").agg(F.sum("links").alias("links"))
     labels = connected_components(linked, "key", "root")
     found = (nodes.join(links, "key", "left").join(labels.withColumnRenamed("node", "key"), "key", "left")
@@ -160,9 +170,13 @@ def _linked(nodes: DataFrame, least: float) -> DataFrame:
                       for dx, dy in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))))
     left = (held.withColumn("_step", F.explode(ahead))
             .select("dims", (F.col("x") + F.col("_step.dx")).alias("x"), (F.col("y") + F.col("_step.dy")).alias("y"),
-                    F.col("tile").alias("tile_a"), F.col("rows").alias("rows_a"),
+                    (F.col("tile") % SPREAD).alias("part"), F.col("tile").alias("tile_a"), F.col("rows").alias("rows_a"),
                     ((F.col("_step.dx") == 0) & (F.col("_step.dy") == 0)).alias("_own")))
-    pairs = (left.join(held.withColumnRenamed("rows", "rows_b"), ["dims", "x", "y"])
+    # A crowded cell's pairs are shared out by their first tile; the second goes wherever there is one.
+    spot = ["dims", "x", "y", "part"]
+    right = held.withColumnRenamed("rows", "rows_b").join(left.select(spot).distinct(), spot[:3])
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (left.repartition(tasks, *spot).join(right.repartition(tasks, *spot), spot)
              .filter("not _own or tile_a <= tile")
              .select("rows_a", "rows_b", F.expr("_own and tile_a = tile").alias("same")))
     return pairs.mapInArrow(compare, "key long, links long, root long")

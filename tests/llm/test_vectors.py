@@ -5,8 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cardlake.llm import vector_duplicates
 from cardlake.llm.vector_duplicates import near_duplicate_vectors
 from cardlake.llm.vector_search import nearest_vectors, nearest_vectors_job
+from cardlake.operators.components import connected_components
+from cardlake.session import saved
 
 SCHEMA = "vec_id long, embedding array<float>"
 INF, NAN = float("inf"), float("nan")
@@ -43,6 +46,22 @@ def test_duplicates_match_all_pairs(spark):
     assert near_duplicate_vectors(frame.limit(0)).collect() == []
 
 
+def test_pairs_of_a_crowded_cell_are_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "TILE", 20)
+    # All vectors lie close to one axis, so they share few cells.
+    rng = np.random.default_rng(4)
+    rows = [(i, [1.0, *(0.12 * rng.standard_normal(5)).tolist()]) for i in range(400)]
+    vectors = np.array([unit(v) for _, v in rows])
+    want = {i: int(n) - 1 for i, n in enumerate((vectors @ vectors.T >= 0.95).sum(axis=1))}
+    parts = []
+    monkeypatch.setattr(vector_duplicates, "saved", lambda df, job: saved(
+        df.withColumn("_task", F.spark_partition_id()) if job == "vector-links" else df, job))
+    monkeypatch.setattr(vector_duplicates, "connected_components", lambda links, *ends: (
+        parts.append(links.select("_task").distinct().count()), connected_components(links, *ends))[1])
+    assert {r.id: r.n_links for r in near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()} == want
+    assert parts[0] >= 6
+
+
 def test_search_ranks_ties_by_id_and_skips_odd_vectors(spark):
     rows = [(50, [1.0, 0.0]), (7, [2.0, 0.0]), (3, [1.0, 0.0]), (9, [0.0, 1.0]), (100, None), (150, [0.0, 0.0]), (1, [1.0])]
     frame = spark.createDataFrame(rows, SCHEMA).withColumn("tile", F.lit(1))
