@@ -32,7 +32,7 @@ from cardlake.llm.vectors import tiles
 from cardlake.llm.words import U64, shingle_hashes, text_slices, word_hashes
 from cardlake.operators.components import connected_components
 from cardlake.operators.relational import join_small
-from cardlake.session import saved
+from cardlake.session import rows_per_batch, saved
 
 BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
@@ -42,6 +42,8 @@ MARGIN = 4.0
 #: Typical members of a band's group that all others are compared with.
 HUBS = 4
 TILE = 256
+#: Pairs of tiles that a task holds at a time.
+PAIRS_AT_ONCE = 8
 
 _MULTIPLIERS = np.random.default_rng(71).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) | U64(1)
 
@@ -262,7 +264,9 @@ def _components(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str, w
         return labels
     rows = (rows.join(nodes.select("node", "registers"), "node").join(sets.withColumnRenamed("id", "node"), "node")
             .withColumnRenamed("node", "key"))
-    more = saved(_across(rows, percent), "links")
+    across = _across(rows, percent)
+    with rows_per_batch(docs.sparkSession, PAIRS_AT_ONCE):
+        more = saved(across, "links")
     return labels if more.isEmpty() else connected_components(links.unionByName(more), "a", "b")
 
 

@@ -1,10 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cardlake.llm import near_duplicates as nd
 from cardlake.llm.words import word_hashes
+from cardlake.session import rows_per_batch
 
 SCHEMA = "doc_id long, text string"
 
@@ -81,3 +83,13 @@ def test_words_hash_alike_wherever_they_stand():
     words, first = word_hashes([b"The cat", b"", b"  cat\x0bTHE\r\n", b"thecat"])
     assert first.tolist() == [0, 2, 2, 4, 5]
     assert words[0] == words[3] and words[1] == words[2] and len(set(words.tolist())) == 3
+
+
+def test_wide_rows_reach_python_few_at_a_time(spark):
+    def sizes(batches):
+        yield from (pa.RecordBatch.from_arrays([pa.array([b.num_rows])], ["n"]) for b in batches)
+
+    seen = spark.range(0, 50, 1, 1).mapInArrow(sizes, "n long")
+    with rows_per_batch(spark, 8):
+        assert max(r.n for r in seen.collect()) == 8
+    assert [r.n for r in spark.range(0, 50, 1, 1).mapInArrow(sizes, "n long").collect()] == [50]
