@@ -42,8 +42,8 @@ MARGIN = 4.0
 #: Typical members of a band's group that all others are compared with.
 HUBS = 4
 TILE = 256
-#: Pairs of tiles that a task holds at a time.
-PAIRS_AT_ONCE = 8
+#: Pairs of tiles, and pairs of full sets, that a task holds at a time.
+PAIRS_AT_ONCE, SETS_AT_ONCE = 8, 256
 
 _MULTIPLIERS = np.random.default_rng(71).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) | U64(1)
 
@@ -251,7 +251,9 @@ def _components(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str, w
             .select("band", F.col("node").alias("_hub")))
     pairs = (members.join(hubs, "band").filter("node <> _hub")
              .select(F.least("node", "_hub").alias("a"), F.greatest("node", "_hub").alias("b")).distinct())
-    links = saved(_confirmed(saved(_likely(pairs, nodes, percent), "likely-pairs"), sets, percent), "links")
+    likely = saved(_likely(pairs, nodes, percent), "likely-pairs")
+    with rows_per_batch(docs.sparkSession, SETS_AT_ONCE):
+        links = saved(_confirmed(likely, sets, percent), "links")
     labels = saved(connected_components(links, "a", "b"), "link-components")
 
     # With so few members, every pair of a group has a hub in it.
