@@ -200,11 +200,12 @@ def card_bursts(parts: DataFrame, gap: _dt.timedelta = BURST_GAP, min_count: int
     transaction of the burst has a value.
     """
     added = [F.min("FIRST_AT").alias("FIRST_AT"), F.max("LAST_AT").alias("LAST_AT"), F.sum("TRANSACTION_COUNT").alias("TRANSACTION_COUNT")]
-    whole = parts.groupBy("CUST_CC_NO", "_part").agg(*added, F.sum("_cents").alias("_cents"), F.sum("_huge").alias("_huge"))
+    whole = parts.repartition("CUST_CC_NO").groupBy("CUST_CC_NO", "_part").agg(
+        *added, F.sum("_cents").alias("_cents"), F.sum("_huge").alias("_huge"))
     card = Window.partitionBy("CUST_CC_NO").orderBy("_part")
     pause = F.unix_micros("FIRST_AT") - F.unix_micros(F.lag("LAST_AT").over(card))
     bursts = (whole.withColumn("_new", (pause > gap // _dt.timedelta(microseconds=1)).cast("int"))
-              .withColumn("_burst", F.coalesce(F.sum("_new").over(card), F.lit(0))))
+              .withColumn("_burst", F.coalesce(F.sum("_new").over(card.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))))
     return bursts.groupBy("CUST_CC_NO", "_burst").agg(*added, money.summed().alias("TOTAL_VALUE")).filter(
         F.col("TRANSACTION_COUNT") >= min_count).drop("_burst")
 

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 import time
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -284,3 +285,17 @@ def test_the_earliest_arrival_of_a_file_is_kept_whatever_its_place(spark, tmp_pa
         kept = jobs.ingest_transactions(spark, landing_stream(spark, landing, schemas.RAW_TRANSACTION), w.customers,
                                         w.branches, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     assert sorted((r.TRANSACTION_ID, r.TRANSACTION_VALUE) for r in kept.collect()) == [(1, 10.0), (2, 12.0), (3, 3.0)]
+
+
+def test_the_parts_of_bursts_are_shuffled_once(spark):
+    # Made-up parts: one burst over two stretches that came in two batches, and a lone transaction.
+    at, half = dt.datetime(2018, 2, 1, 10, 20), 1_800_000_000
+    parts = [("c1", 0, at, at, 2, 100, None), ("c1", 0, at, at, 1, 50, None),
+             ("c1", half, at + dt.timedelta(minutes=30), at + dt.timedelta(minutes=30), 1, None, None),
+             ("c1", 9 * half, at + dt.timedelta(hours=5), at + dt.timedelta(hours=5), 1, 7, None)]
+    schema = "CUST_CC_NO string, _part long, FIRST_AT timestamp, LAST_AT timestamp, TRANSACTION_COUNT long, _cents decimal(38,0), _huge double"
+    parts = [(*p[:5], None if p[5] is None else Decimal(p[5]), p[6]) for p in parts]
+    found = jobs.card_bursts(spark.createDataFrame(parts, schema))
+    assert [(r.TRANSACTION_COUNT, r.TOTAL_VALUE) for r in found.collect()] == [(4, 1.5)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1
