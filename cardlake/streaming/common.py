@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cardlake.operators.relational import join_small
-
 REASON = "_reason"
+#: Rows of a micro-batch whose keys are sent whole to every task.
+SMALL_BATCH = 1_000_000
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
@@ -143,5 +143,7 @@ def first_arrivals(batch: DataFrame, seen: DataFrame, key: str, order: Sequence[
     """
     row = F.min_by(F.struct(*batch.columns), F.struct(*order))
     firsts = batch.groupBy(F.col(key).alias("_key")).agg(row.alias("_row")).select("_row.*")
-    known = join_small(seen.select(key), batch.select(key).distinct(), key, "left_semi")
-    return join_small(firsts, known, key, "left_anti").select(batch.columns)
+    known = seen.select(key)
+    if batch.count() <= SMALL_BATCH:
+        known = known.join(F.broadcast(batch.select(key)), key, "left_semi")
+    return firsts.join(known, key, "left_anti").select(batch.columns)

@@ -19,7 +19,7 @@ from cardlake.sources.feeds import Feeds
 from cardlake.sources.json_files import (read_json_array_elements, read_json_feed, write_json_arrays,
                                         write_json_lines)
 from cardlake.sources.tables import TableStore, register_tables
-from cardlake.streaming import jobs
+from cardlake.streaming import common, jobs
 from cardlake.streaming.common import BatchTable, landing_stream
 from tests.compare import rows_equal
 
@@ -299,3 +299,13 @@ def test_the_parts_of_bursts_are_shuffled_once(spark):
     assert [(r.TRANSACTION_COUNT, r.TOTAL_VALUE) for r in found.collect()] == [(4, 1.5)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RepartitionByExpression") == 1
+
+
+@pytest.mark.parametrize("small", [0, 100])
+def test_first_arrivals_do_not_depend_on_the_size_of_the_batch(spark, monkeypatch, small):
+    monkeypatch.setattr(common, "SMALL_BATCH", small)
+    batch = spark.createDataFrame([(1, 5, "b"), (1, 4, "a"), (2, 1, "c"), (3, 1, "d")], "id long, at long, v string")
+    seen = spark.createDataFrame([(2,), (9,)], "id long")
+    firsts = common.first_arrivals(batch, seen, "id", ["at"])
+    assert sorted(r.v for r in firsts.collect()) == ["a", "d"]
+    assert ("strategy=broadcast" in firsts._jdf.queryExecution().optimizedPlan().toString()) == (small > 0)
