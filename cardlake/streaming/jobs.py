@@ -7,7 +7,7 @@
   the same choice of rows, of which each micro-batch appends what it adds to every
   group; readers sum these (late rows count in their own month; none is closed early).
 * ``stream_card_bursts``: the same choice of rows, joined to runs of quick use of one card.
-* ``stream_late_arrivals``: a native streaming aggregation of arrival delays.
+* ``stream_late_arrivals``: arrival delays, of which each micro-batch appends its counts per month.
 * ``stream_customer_upserts``: apply change requests batch by batch.
 * ``stream_loan_feed_refresh``: keep the latest response per URL and reload the
   loan table after each batch.
@@ -223,10 +223,10 @@ def stream_card_bursts(spark: SparkSession, stream: DataFrame, out_root: str, ch
     return card_bursts(parts.read_batches(_PART_SCHEMA), gap, min_count)
 
 
-LATE_SCHEMA = T.StructType([
+_DELAY_SCHEMA = T.StructType([
     T.StructField("YEAR", T.IntegerType()), T.StructField("MONTH", T.IntegerType()),
     T.StructField("ROW_COUNT", T.LongType()), T.StructField("LATE_COUNT", T.LongType()),
-    T.StructField("LATE_PCT", T.DoubleType()), T.StructField("MAX_DELAY_DAYS", T.IntegerType()),
+    T.StructField("MAX_DELAY_DAYS", T.IntegerType()),
 ])
 
 
@@ -246,16 +246,18 @@ def stream_late_arrivals(spark: SparkSession, stream: DataFrame, out_root: str,
                          lag_days: int = 7) -> DataFrame:
     """Per transaction month: rows, late rows (arrived over ``lag_days`` after the date) and the largest delay."""
     table = BatchTable(spark, f"{out_root}/late_arrivals")
-    counts = late_arrival_rows(stream, lag_days).groupBy("YEAR", "MONTH").agg(
-        F.count(F.lit(1)).alias("ROW_COUNT"), F.count_if("_late").alias("LATE_COUNT"),
-        F.max("_delay").alias("MAX_DELAY_DAYS"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write_version(batch.withColumn("LATE_PCT", F.col("LATE_COUNT") / F.col("ROW_COUNT") * 100)
-                            .select(LATE_SCHEMA.fieldNames()), batch_id)
-
-    run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
-    return table.read_latest(LATE_SCHEMA)
+        table.write_batch(batch.groupBy("YEAR", "MONTH").agg(
+            F.count(F.lit(1)).alias("ROW_COUNT"), F.count_if("_late").alias("LATE_COUNT"),
+            F.max("_delay").alias("MAX_DELAY_DAYS")), batch_id)
+
+    run_until_caught_up(late_arrival_rows(stream, lag_days).writeStream.foreachBatch(sink), checkpoint)
+    months = table.read_batches(_DELAY_SCHEMA).groupBy("YEAR", "MONTH").agg(
+        F.sum("ROW_COUNT").alias("ROW_COUNT"), F.sum("LATE_COUNT").alias("LATE_COUNT"),
+        F.max("MAX_DELAY_DAYS").alias("MAX_DELAY_DAYS"))
+    return months.select("YEAR", "MONTH", "ROW_COUNT", "LATE_COUNT",
+                         (F.col("LATE_COUNT") / F.col("ROW_COUNT") * 100).alias("LATE_PCT"), "MAX_DELAY_DAYS")
 
 
 def stream_customer_upserts(spark: SparkSession, stream: DataFrame, customers: DataFrame, out_root: str,

@@ -309,3 +309,14 @@ def test_first_arrivals_do_not_depend_on_the_size_of_the_batch(spark, monkeypatc
     firsts = common.first_arrivals(batch, seen, "id", ["at"])
     assert sorted(r.v for r in firsts.collect()) == ["a", "d"]
     assert ("strategy=broadcast" in firsts._jdf.queryExecution().optimizedPlan().toString()) == (small > 0)
+
+
+def test_late_arrivals_add_up_over_batches_without_stored_state(spark, tmp_path):
+    # Made-up transactions of one month, one of them late, that come in two files.
+    for received in (dt.datetime(2018, 2, 3), dt.datetime(2018, 2, 20)):
+        row = (1, "1", "2", "2018", None, None, None, "Gas", 1.0, received, None)
+        spark.createDataFrame([row], schemas.RAW_TRANSACTION).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        late = jobs.stream_late_arrivals(spark, landing_stream(spark, f"{tmp_path}/landing", schemas.RAW_TRANSACTION),
+                                         f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert [tuple(r) for r in late.collect()] == [(2018, 2, 2, 1, 50.0, 19)]
+    assert not os.path.exists(f"{tmp_path}/checkpoint/state")
