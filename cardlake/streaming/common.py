@@ -56,7 +56,7 @@ class BatchTable:
     def read_batches(self, schema: T.StructType | None = None, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before one."""
         try:
-            rows = self.spark.read.parquet(self.root)
+            rows = (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(self.root)
             return (rows if before is None else rows.filter(F.col("batch") < before)).drop("batch")
         except AnalysisException:
             if schema is None:
@@ -138,8 +138,9 @@ class BatchTable:
 def first_arrivals(batch: DataFrame, seen: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The first row in ``order`` of each ``key`` of a batch that ``seen`` does not hold yet.
 
-    The choice does not depend on how the batch's rows are laid out. Of ``seen`` only the keys
-    are read, and only those that the batch has too are kept for the comparison.
+    The choice does not depend on how the batch's rows are laid out. Of ``seen`` only the keys are
+    read. Those that a small batch has too are picked out without a shuffle; for a large one all
+    are shuffled, so that no task and no broadcast holds the keys of a whole batch.
     """
     row = F.min_by(F.struct(*batch.columns), F.struct(*order))
     firsts = batch.groupBy(F.col(key).alias("_key")).agg(row.alias("_row")).select("_row.*")
