@@ -37,11 +37,12 @@ def create_merge_tables(store: TableStore, parts: int = PARTS) -> None:
 def newest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:
     """The different rows of each key's latest ``time`` (null is oldest), with their number in ``_ties``.
 
-    Tasks drop older rows before the shuffle, so a key that is sent very often stays small.
+    Tasks drop older rows before the shuffle, so a key that is sent very often stays small. Equal rows
+    are joined after it, where those of a key are together, so that no row is shuffled twice.
     """
     by_key = Window.partitionBy(key)
     latest = F.rank().over(by_key.orderBy(F.desc_nulls_last(time)))
-    return (rows.distinct().withColumn("_rank", latest).filter("_rank = 1").drop("_rank")
+    return (rows.withColumn("_rank", latest).filter("_rank = 1").drop("_rank").distinct()
             .withColumn("_ties", F.count(F.lit(1)).over(by_key)))
 
 
@@ -52,7 +53,12 @@ def _newer(time: str) -> Column:
 
 
 def _side_by_side(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """(key, old, new): what is stored for each key and what arrived; null where there is nothing."""
+    """(key, old, new): what is stored for each key and what arrived; null where there is nothing.
+
+    Where nothing is stored yet, the rows stay where they are.
+    """
+    if stored.isEmpty():
+        return rows.select(key, F.lit(None).cast(stored.schema).alias("old"), F.struct(*stored.columns).alias("new"))
     old, new = (df.select(key, F.struct(*stored.columns).alias(name)) for df, name in ((stored, "old"), (rows, "new")))
     return old.join(new, key, "full_outer")
 

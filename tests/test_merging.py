@@ -68,3 +68,11 @@ def test_merging_the_feeds_again_changes_nothing(spark, small_dir, tmp_path):
 
 def test_empty_feeds(spark, tmp_path):
     assert merging.merge_card_feeds(spark, str(tmp_path), *delivery(spark, [])).isEmpty()
+
+
+def test_newest_rows_are_shuffled_once(spark):
+    # Made-up rows: an old one, equal copies of a newer one, and two different ones of the same moment.
+    rows = spark.createDataFrame([(1, 1, "old"), (1, 2, "new"), (1, 2, "new"), (2, 5, "a"), (2, 5, "b")], "id long, at long, v string")
+    newest = merging.newest_rows(rows, "id", "at")
+    assert newest._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(tuple(r) for r in newest.collect()) == [(1, 2, "new", 1), (2, 5, "a", 2), (2, 5, "b", 2)]
