@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cardlake.session import saved
+
 REASON = "_reason"
 #: Rows of a micro-batch whose keys are sent whole to every task.
 SMALL_BATCH = 1_000_000
@@ -138,13 +140,20 @@ class BatchTable:
 def first_arrivals(batch: DataFrame, seen: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The first row in ``order`` of each ``key`` of a batch that ``seen`` does not hold yet.
 
-    The choice does not depend on how the batch's rows are laid out. Of ``seen`` only the keys are
-    read. Those that a small batch has too are picked out without a shuffle; for a large one all
-    are shuffled, so that no task and no broadcast holds the keys of a whole batch.
+    The choice does not depend on how the batch's rows are laid out. Only keys are shuffled to find those
+    that come again, in the batch or in ``seen``; a row whose key is new and single goes through as it is.
+    A small batch picks its keys out of ``seen`` without a shuffle; for a large one all are shuffled, so
+    that no task and no broadcast holds the keys of a whole batch.
     """
+    small = batch.count() <= SMALL_BATCH
+    own, known = batch.select(F.col(key).alias("_key")), seen.filter(F.col(key).isNotNull()).select(F.col(key).alias("_key"))
+    if small:
+        known = known.join(F.broadcast(own), "_key", "left_semi")
+    both = (own.select("_key", F.lit(1).alias("_own"), F.lit(False).alias("_known"))
+            .unionByName(known.select("_key", F.lit(0).alias("_own"), F.lit(True).alias("_known"))))
+    again = saved(both.groupBy("_key").agg(F.sum("_own").alias("_own"), F.max("_known").alias("_known"))
+                  .filter("_own > 1 or _own = 1 and _known").select("_key", "_known"), "repeated-keys")
+    marked = batch.join(F.broadcast(again) if small else again, F.col(key).eqNullSafe(F.col("_key")), "left")
     row = F.min_by(F.struct(*batch.columns), F.struct(*order))
-    firsts = batch.groupBy(F.col(key).alias("_key")).agg(row.alias("_row")).select("_row.*")
-    known = seen.select(key)
-    if batch.count() <= SMALL_BATCH:
-        known = known.join(F.broadcast(batch.select(key)), key, "left_semi")
-    return firsts.join(known, key, "left_anti").select(batch.columns)
+    firsts = marked.filter("not _known").groupBy("_key").agg(row.alias("_row")).select("_row.*")
+    return marked.filter("_known is null").select(batch.columns).unionByName(firsts)

@@ -311,6 +311,16 @@ def test_first_arrivals_do_not_depend_on_the_size_of_the_batch(spark, monkeypatc
     assert ("strategy=broadcast" in firsts._jdf.queryExecution().optimizedPlan().toString()) == (small > 0)
 
 
+def test_rows_whose_key_comes_once_are_not_shuffled(spark):
+    batch = spark.createDataFrame([(1, 5, "b"), (1, 4, "a"), (2, 1, "c"), (3, 1, "d"), (None, 1, "e")], "id long, at long, v string")
+    firsts = common.first_arrivals(batch, spark.createDataFrame([(2,), (None,)], "id long"), "id", ["at"])
+    assert sorted(r.v for r in firsts.collect()) == ["a", "d", "e"]
+    plan = firsts._jdf.queryExecution().sparkPlan()
+    assert plan.nodeName() == "Union"
+    single = plan.children().apply(0).toString()
+    assert "BroadcastHashJoin" in single and "SortMergeJoin" not in single and "Aggregate" not in single
+
+
 def test_late_arrivals_add_up_over_batches_without_stored_state(spark, tmp_path):
     # Made-up transactions of one month, one of them late, that come in two files.
     for received in (dt.datetime(2018, 2, 3), dt.datetime(2018, 2, 20)):
