@@ -67,13 +67,11 @@ def _run_over_kept(spark: SparkSession, arrivals: DataFrame, out_root: str, chec
     table, quarantine = BatchTable(spark, f"{out_root}/transactions"), BatchTable(spark, f"{out_root}/_quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         clean = batch.filter(F.col(REASON).isNull())
         new = first_arrivals(clean, table.read_batches(schema, before=batch_id), "TRANSACTION_ID", order)
         table.write_batch(new.select(schema.fieldNames()), batch_id)
         quarantine.write_batch(batch.filter(F.col(REASON).isNotNull())
                                .select(*schemas.TRANSACTION_COLUMNS, "RECEIVED_AT", schemas.CORRUPT, REASON), batch_id)
-        batch.unpersist()
         if then:
             then(table.read_batch(batch_id), batch_id)
 
