@@ -13,10 +13,11 @@ import heapq
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from cardlake.llm.pieces import PieceEncoder, id_lists
 #: How the rank files' vocabularies split a text into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEVER = np.int32(2**31 - 1)
+#: Bytes of text whose ids are handed on at a time; a longer text makes a slice of its own.
+SLICE_BYTES = 4_000_000
 
 
 class MergeReplay:
@@ -116,12 +119,25 @@ def _replay(rank_file: bytes) -> MergeReplay:
     return MergeReplay(rank_file)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of about SLICE_BYTES of its last column, the texts."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy().astype(np.int64)
+    cuts = (np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1).tolist()
+    for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+        yield batch.slice(a, b - a)
+
+
 def _encoded(batches: Iterable[pa.RecordBatch], rank_file: bytes, ids_col: str) -> Iterator[pa.RecordBatch]:
-    """Each batch with the ids of its last column, the texts, in that column's place."""
+    """The rows of the batches with the ids of their last column, the texts, in that column's place.
+
+    Ids take more room than their text, so those of one slice are handed on before the next are joined.
+    """
     encoder = _replay(rank_file).encoder
     for batch in batches:
-        ids = id_lists(list(encoder.texts(batch.column(batch.num_columns - 1).to_pylist())), "<i4")
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], ids_col])
+        encoded = encoder.texts(batch.column(batch.num_columns - 1).to_pylist())
+        for part in _slices(batch):
+            ids = id_lists(list(islice(encoded, part.num_rows)), "<i4")
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], [*part.schema.names[:-1], ids_col])
 
 
 def _decoded(batches: Iterable[pa.RecordBatch], rank_file: bytes, at: int, to: str) -> Iterator[pa.RecordBatch]:

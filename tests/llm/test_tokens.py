@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -45,6 +46,18 @@ def test_merge_replay_matches_tiktoken(spark):
         merge_replay.with_decoded_text(unknown, ranks).collect()
 
 
+def test_a_worker_holds_the_ids_of_a_few_megabytes_of_text():
+    texts = [None, "", *(f"{i} words " * 100_000 for i in range(9)), "last"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    empty = batch.slice(0, 0)
+    ranks = merge_replay.read_rank_file()
+    found = list(merge_replay._decoded(merge_replay._encoded([batch, empty], ranks, "ids"), ranks, 1, "decoded"))
+    rows = [row for part in found for row in part.to_pylist()]
+    assert [(r["doc_id"], r["decoded"]) for r in rows] == [(i, t or "") for i, t in enumerate(texts)]
+    most = merge_replay.SLICE_BYTES + max(len(t or "") for t in texts)
+    assert max(sum(len(x) for x in part.column("decoded").to_pylist()) for part in found) <= most < sum(len(t or "") for t in texts)
+
+
 def test_token_files_keep_order_starts_and_ids(spark, tmp_path):
     rows, docs = documents(spark)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
