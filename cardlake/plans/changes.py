late_arrival_restatements: compare months before checking dates

Symptom: finding the late transactions took most of the query's CPU time.
Evidence: two scans of the transaction feed took 102 CPU seconds each over 4.5 million rows, because the filter worked out the billing month of every row many times over.
Fix: year and month of the transaction and of its arrival are compared as numbers first; only rows of an earlier month have their date checked, once.
Effect: at 1 GB of input CPU 4174 -> 1120 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 159 -> 24 s, peak JVM execution memory of a task 547 -> 547 MB; at 6 GB of input CPU 27472 -> 5026 s, shuffle 24.50 -> 24.50 GB, spill 2.25 -> 2.25 GB, read 11.16 -> 11.16 GB, longest task 191 -> 36 s, peak JVM execution memory of a task 1094 -> 1094 MB; with hot keys, at 1 GB of input CPU 4329 -> 1004 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 152 -> 21 s, peak JVM execution memory of a task 547 -> 547 MB.

@@ -17,7 +17,7 @@ from cardlake.plans.loading import ACCEPTED_WAREHOUSE_SQL, MONEY_SUM_SQL, Wareho
 from cardlake.plans.lookups import _BILLED_SQL, with_billing_month
 from cardlake.sources.feeds import Feeds
 
-_DAY_MICROS = 24 * 60 * 60 * 1_000_000
+_DAY_SECONDS = 24 * 60 * 60
 
 
 def branch_closure_impact(w: Warehouse, closures: DataFrame) -> DataFrame:
@@ -42,10 +42,14 @@ def branch_closure_impact(w: Warehouse, closures: DataFrame) -> DataFrame:
 
 
 def late_transactions(card_transactions: DataFrame) -> DataFrame:
-    """TRANSACTION_ID of the feed rows received after the end (UTC) of the month they are billed in."""
-    billed = with_billing_month(cleaning.clean_transactions(card_transactions, extra=["RECEIVED_AT"]))
-    month_end = F.unix_date(F.add_months(F.make_date("YEAR", "MONTH", F.lit(1)), 1)).cast("long") * _DAY_MICROS
-    return billed.filter(F.unix_micros("RECEIVED_AT") >= month_end).select("TRANSACTION_ID")
+    """TRANSACTION_ID of the feed rows received after the end (UTC) of the month they are billed in.
+
+    Comparing year and month of the two dates as numbers leaves few rows; only of these is the date checked.
+    """
+    rows = cleaning.clean_transactions(card_transactions, extra=["RECEIVED_AT"])
+    received = F.date_from_unix_date(F.floor(F.unix_seconds("RECEIVED_AT") / _DAY_SECONDS).cast("int"))
+    earlier = F.substring("TIME_ID", 1, 6).try_cast("int") < F.year(received) * 100 + F.month(received)
+    return with_billing_month(rows.filter(earlier)).filter(F.col("YEAR").isNotNull()).select("TRANSACTION_ID")
 
 
 def late_arrival_restatements(transactions: DataFrame, late: DataFrame) -> DataFrame:

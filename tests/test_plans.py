@@ -1,8 +1,9 @@
 """Physical plans: filters reach the scan, columns are pruned, small sides are broadcast,
 top-k avoids a full sort and per-group top-k limits rows before the shuffle."""
 
-from cardlake.plans import lookups, reports
+from cardlake.plans import changes, lookups, reports
 from cardlake.plans.loading import warehouse_snapshot
+from cardlake.sources.feeds import Feeds
 
 
 def plan(df) -> str:
@@ -40,3 +41,11 @@ def test_per_group_top_k_limits_rows_before_the_shuffle(spark, small_dir):
     w = warehouse_snapshot(spark, small_dir)
     text = formatted(reports.top_customers_per_state(w))
     assert "WindowGroupLimit" in text
+
+
+def test_only_rows_of_an_earlier_month_have_their_date_checked_and_once(spark, small_dir):
+    late = changes.late_transactions(Feeds(spark, small_dir).card_transactions)
+    text = late._jdf.queryExecution().optimizedPlan().toString()
+    short_months = "IN (4,6,9,11)"
+    assert text.count(short_months) == 1
+    assert text.index("unix_seconds") < text.index(short_months)
