@@ -123,6 +123,13 @@ def start_reports(spark: SparkSession, warehouse: str) -> DataFrame:
     return store.read(REPORTS)
 
 
+def _replace(store: TableStore, table: str, keys: DataFrame, parts: Sequence[int], fresh: DataFrame | None = None) -> None:
+    """Take the rows with one of ``keys`` out of ``parts``, which hold them, and add ``fresh``."""
+    if parts:
+        kept = rel.join_small(store.read_parts(table, parts), keys, store.declaration(table)[1], "left_anti")
+        store.write_parts(table, kept if fresh is None else kept.unionByName(fresh), parts, order=CARD_ORDER if table == TRANSACTIONS else ())
+
+
 def _change(store: TableStore, table: str, new: DataFrame) -> DataFrame:
     """Store ``new``, one (key, row) for each key to change, null to remove it; only parts with such keys are read and written.
 
@@ -131,15 +138,26 @@ def _change(store: TableStore, table: str, new: DataFrame) -> DataFrame:
     key = store.declaration(table)[1]
     new = saved(new, f"change-{table}")
     parts = store.parts_of(table, new)
-    stored = store.read_parts(table, parts)
-    old = saved(rel.join_small(stored, new.select(key), key, "left_semi"), f"change-{table}")
+    old = saved(rel.join_small(store.read_parts(table, parts), new.select(key), key, "left_semi"), f"change-{table}")
     fresh = new.filter(F.col("row").isNotNull()).select("row.*")
-    if parts:
-        kept = rel.join_small(stored, new.select(key), key, "left_anti")
-        store.write_parts(table, kept.unionByName(fresh), parts, order=CARD_ORDER if table == TRANSACTIONS else ())
+    _replace(store, table, new.select(key), parts, fresh)
     return old.withColumn("_sign", F.lit(-1)).unionByName(fresh.withColumn("_sign", F.lit(1)))
 
 
+def _remove(store: TableStore, table: str, gone: DataFrame) -> DataFrame:
+    """Remove ``gone``, saved rows of ``table``; returns them with their ``_sign``."""
+    _replace(store, table, gone.select(store.declaration(table)[1]), store.parts_of(table, gone))
+    return gone.withColumn("_sign", F.lit(-1))
+
+
+def _orphans(transactions: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+    """The transactions of any of these customers or branches, found in one scan."""
+    marked = transactions
+    for parents, key, column in ((customers, "SSN", "CUST_SSN"), (branches, "BRANCH_CODE", "BRANCH_CODE")):
+        marked = rel.join_small(marked, parents.select(F.col(key).alias(column), F.lit(True).alias(f"_{column}")), column, "left")
+    return marked.filter("_CUST_SSN or _BRANCH_CODE").select(transactions.columns)
+
+
 def _arrived(store: TableStore, transactions: DataFrame) -> DataFrame:
     """(key, row) for each transaction id of a delivery: its newest row, or null if that conflicts or names an unknown parent."""
     key = schemas.TRANSACTION_KEY
@@ -172,18 +190,13 @@ def refresh_reports(spark: SparkSession, warehouse: str, transactions: DataFrame
 
     def closed(table: str, key: str) -> DataFrame:
         named = closures.select(F.col(key).cast(store.read(table).schema[key].dataType).alias(key)).dropna().distinct()
-        return saved(rel.join_small(store.read(table).select(key), named, key, "left_semi"), f"closed-{table}")
-
-    def removal(table: str, keys: DataFrame) -> DataFrame:
-        return keys.select("*", F.lit(None).cast(store.read(table).schema).alias("row"))
+        return saved(rel.join_small(store.read(table), named, key, "left_semi"), f"closed-{table}")
 
     gone_customers, gone_branches = closed(CUSTOMERS, "SSN"), closed(BRANCHES, "BRANCH_CODE")
-    stored = store.read(TRANSACTIONS)
-    orphans = (rel.join_small(stored, gone_customers.withColumnRenamed("SSN", "CUST_SSN"), "CUST_SSN", "left_semi").select(schemas.TRANSACTION_KEY)
-               .union(rel.join_small(stored, gone_branches, "BRANCH_CODE", "left_semi").select(schemas.TRANSACTION_KEY)).distinct())
-    totals.append(transaction_totals(_change(store, TRANSACTIONS, removal(TRANSACTIONS, orphans))))
-    totals.append(customer_totals(_change(store, CUSTOMERS, removal(CUSTOMERS, gone_customers))))
-    _change(store, BRANCHES, removal(BRANCHES, gone_branches))
+    orphans = saved(_orphans(store.read(TRANSACTIONS), gone_customers, gone_branches), "closed-transactions")
+    totals.append(transaction_totals(_remove(store, TRANSACTIONS, orphans)))
+    totals.append(customer_totals(_remove(store, CUSTOMERS, gone_customers)))
+    _remove(store, BRANCHES, gone_branches)
 
     first, *rest = totals
     for part in rest:

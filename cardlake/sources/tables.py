@@ -162,7 +162,9 @@ class TableStore:
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields]).withColumn(PART, self._part(table))
         # Rebalancing cuts large parts into several files and gathers small ones in a task.
         rows.hint("rebalance", PART).sortWithinPartitions(PART, *order).write.partitionBy(PART).mode("errorifexists").parquet(path)
-        filled = {row[0] for row in self.spark.read.schema(f"{PART} int").parquet(path).distinct().collect()}
+        # Only parts with rows have files, so the names of the files tell which these are.
+        files = self.spark.read.schema(f"{PART} int").parquet(path).inputFiles()
+        filled = {int(file.rsplit("/", 2)[1].removeprefix(f"{PART}=")) for file in files}
         self._commit(table, version, path, operation, {p: f"{path}/{PART}={p}" if p in filled else None for p in parts})
         return version
 

@@ -4,12 +4,13 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardlake.plans import merging, refresh, reports
 from cardlake.plans.customers import apply_updates, batch_time_of
 from cardlake.plans.loading import Warehouse
 from cardlake.sources.feeds import Feeds
-from cardlake.sources.tables import TableStore
+from cardlake.sources.tables import PART, TableStore
 from tests.compare import data_dir, rows_equal, spark_rows
 
 
@@ -51,6 +52,34 @@ def test_refreshed_reports_equal_a_full_computation(spark, tmp_path, scale):
     assert rows_equal(present(state("AFTER"), want), want) is None
 
 
+def test_transactions_of_closed_accounts_are_found_in_one_scan(spark, tmp_path):
+    stored = [(1, "1", 10), (2, "1", 20), (3, "2", 10), (4, None, 10), (5, "2", None), (6, None, None), (7, "3", 30)]
+    spark.createDataFrame(stored, "TRANSACTION_ID long, CUST_SSN string, BRANCH_CODE long").write.parquet(f"{tmp_path}/stored")
+    people, offices = spark.createDataFrame([("1",)], "SSN string"), spark.createDataFrame([(10,)], "BRANCH_CODE long")
+    gone = refresh._orphans(spark.read.parquet(f"{tmp_path}/stored"), people, offices)
+    assert sorted(tuple(r) for r in gone.collect()) == [(1, "1", 10), (2, "1", 20), (3, "2", 10), (4, None, 10)]
+    assert gone._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
+def test_the_parts_of_a_table_that_have_rows_are_known_without_a_job(spark, tmp_path):
+    store = TableStore(spark, f"{tmp_path}/store")
+    store.create("cards", T.StructType([T.StructField("id", T.LongType())]), "id", 4)
+    rows = spark.range(3)
+    parts = store.parts_of("cards", rows)
+    collect = type(rows).collect
+
+    def only_logs(df):
+        assert df.columns != [PART]
+        return collect(df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(rows), "collect", only_logs)
+        store.write_parts("cards", rows, range(4))
+    assert sorted(store.part_folders("cards")) == sorted(parts)
+    store.write_parts("cards", rows.limit(0), range(4))
+    assert store.part_folders("cards") == {} and store.read("cards").isEmpty()
+
+
 def test_large_values_leave_no_trace(spark):
     rows = spark.createDataFrame([(s, "Gas", "20180101", "1", 1, v) for s, v in [(1, 1e36), (1, 3e30), (1, 0.125), (-1, 1e36), (-1, 3e30)]],
                                  "_sign int, TRANSACTION_TYPE string, TIME_ID string, CUST_SSN string, BRANCH_CODE long, TRANSACTION_VALUE double")
